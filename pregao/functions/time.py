@@ -43,7 +43,7 @@ def day_end(day: Column | str | dt.date) -> Column:
 def epoch_to_local(seconds: Column, zone: str = LOCAL_ZONE) -> Column:
     """Epoch seconds (UTC) to naive wall-clock time in ``zone``."""
     # Pure timestamp_ntz arithmetic gives the UTC wall clock, whatever the session zone.
-    utc_wall = F.timestampadd("SECOND", seconds.cast("long"), ntz("1970-01-01 00:00:00"))
+    utc_wall = F.timestamp_add("SECOND", seconds.cast("long"), ntz("1970-01-01 00:00:00"))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
