@@ -16,3 +16,11 @@ Layout:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's functions to Python workers by value, so executors need
+# not have the package installed for pandas UDFs and grouped functions.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
