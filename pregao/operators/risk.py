@@ -8,10 +8,10 @@ nothing to sums, so with ``T`` grid times::
     corr = (Sxy - Sx Sy / T) / sqrt((Sxx - Sx^2 / T) (Syy - Sy^2 / T))
 
 Only the cross sums ``Sxy`` need pairs of symbols.  They are computed per
-``(group, day)``: one task receives that day's returns, builds the dense
+``(group, month)``: one call receives that month's returns, builds the dense
 time-by-symbol block and multiplies it with itself (a Gramian), emitting only
-non-zero cells; the daily cells are then summed per pair.  No per-time pair
-rows are produced, and a day's block is bounded by the calendar.
+non-zero cells; the monthly cells are then summed per pair.  No per-time pair
+rows are produced, and a month's block is bounded by the calendar.
 """
 
 from __future__ import annotations
@@ -118,9 +118,9 @@ def _cross_sums(returns: DataFrame, groups: list[str]) -> DataFrame:
             out.insert(0, g, pdf[g].iloc[0])
         return out[[*group_names, "symbol_a", "symbol_b", "sxy"]]
 
-    daily = returns.select(*groups, "symbol", "ts", "r").withColumn("_day", F.to_date("ts"))
-    partial = daily.groupBy(*groups, "_day").applyInPandas(
-        lambda pdf: gramian(pdf.drop(columns=["_day"])), schema
+    chunked = returns.select(*groups, "symbol", "ts", "r").withColumn("_chunk", F.date_trunc("month", "ts"))
+    partial = chunked.groupBy(*groups, "_chunk").applyInPandas(
+        lambda pdf: gramian(pdf.drop(columns=["_chunk"])), schema
     )
     return partial.groupBy(*groups, "symbol_a", "symbol_b").agg(F.sum("sxy").alias("sxy"))
 
