@@ -14,10 +14,11 @@ The EMA ``e[0] = x[0]``, ``e[t] = (1 - a) e[t-1] + a x[t]`` with
 where ``w_j = a`` except ``w = 1`` on the key's very first row (the seed).
 The running sum is a plain window sum, so the recursion stays in the JVM.
 The carry into block ``b`` is ``A[b-1] + r^B A[b-2] + r^2B A[b-3] + ...``
-where ``A`` is a block's end value computed with zero carry.  The block
-length ``B`` is chosen so that ``r^(2B)`` is below the smallest positive
-double: older blocks contribute exactly ``0.0``, so two terms give the full
-recursion in double precision while ``r^-k`` stays far from overflow.
+where ``A`` is a block's end value computed with zero carry.  The default
+block length ``B`` is chosen so that ``r^(2B)`` is below the smallest
+positive double: older blocks contribute exactly ``0.0``, so a few terms give
+the full recursion in double precision while ``r^-k`` stays far from
+overflow.  Shorter blocks work too; they just carry more terms.
 """
 
 from __future__ import annotations
@@ -135,17 +136,9 @@ def _with_ema(
         .groupBy(*keys, BLOCK)
         .agg(F.sum(weight * x * F.pow(rr, length - 1 - k)).alias("_end"))
     )
-    full_block_decay = r**block_rows
+    decay = r**block_rows
     carries = (
-        ends.select(
-            *keys,
-            F.explode(
-                F.array(
-                    F.struct((F.col(BLOCK) + 1).alias("_to"), F.col("_end").alias("_part")),
-                    F.struct((F.col(BLOCK) + 2).alias("_to"), (F.col("_end") * F.lit(full_block_decay)).alias("_part")),
-                )
-            ).alias("_c"),
-        )
+        ends.select(*keys, F.explode(_carry_parts(block_rows, r, F.lit(decay))).alias("_c"))
         .groupBy(*keys, F.col("_c._to").alias(BLOCK))
         .agg(F.sum("_c._part").alias("_carry"))
     )
@@ -158,6 +151,24 @@ def _with_ema(
     )
 
 
+def carry_terms(block_rows: int, r: float) -> int:
+    """How many earlier blocks reach a block before their weight ``r^(jB)`` underflows."""
+    return int(math.ceil(_UNDERFLOW_LOG / (block_rows * -math.log(r)))) + 1
+
+
+def _carry_parts(block_rows: int, r: float, decay: F.Column) -> F.Column:
+    """Contributions of a block's end value ``_end`` to the carries of the blocks after it.
+
+    Block ``b`` adds ``_end * decay^(j-1)`` to block ``b + j``; all blocks but
+    the last are full, so ``decay = r^B`` is the same for every step.
+    """
+    parts = [
+        F.struct((F.col(BLOCK) + j).alias("_to"), (F.col("_end") * F.pow(decay, F.lit(j - 1))).alias("_part"))
+        for j in range(1, carry_terms(block_rows, r) + 1)
+    ]
+    return F.array(*parts)
+
+
 def drop_warmup(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows whose indicators in ``cols`` are undefined."""
     return df.dropna(subset=list(cols))
@@ -180,7 +191,9 @@ def log_returns(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def variable_window_indicators(prices: DataFrame, keys: Sequence[str], n_col: str) -> DataFrame:
+def variable_window_indicators(
+    prices: DataFrame, keys: Sequence[str], n_col: str, block_rows: int | None = None
+) -> DataFrame:
     """The four indicators when each key has its own window length ``n_col``.
 
     Window frames need a literal length, so this form works with running
@@ -197,7 +210,10 @@ def variable_window_indicators(prices: DataFrame, keys: Sequence[str], n_col: st
     r = (n - 1).cast("double") / (n + 1).cast("double")
     alpha = F.lit(2.0) / (n + 1).cast("double")
     # Per-key block length so that r^(2B) underflows (see ema_block_rows).
-    block = F.greatest(F.lit(64), F.ceil(F.lit(_UNDERFLOW_LOG) / (F.lit(-2.0) * F.ln(r))) + 1).cast("long")
+    if block_rows is None:
+        block = F.greatest(F.lit(64), F.ceil(F.lit(_UNDERFLOW_LOG) / (F.lit(-2.0) * F.ln(r))) + 1).cast("long")
+    else:
+        block = F.lit(int(block_rows)).cast("long")
 
     base = add_positions(prices.select(*keys, n_col, "ts", "close"), keys).withColumn("_B", block)
     own_block = F.floor(F.col(POS) / F.col("_B")).cast("long")
@@ -244,11 +260,16 @@ def variable_window_indicators(prices: DataFrame, keys: Sequence[str], n_col: st
         F.coalesce(F.sum("_t1").over(before), F.lit(0.0)).alias("_o1"),
         F.coalesce(F.sum("_t2").over(before), F.lit(0.0)).alias("_o2"),
         F.coalesce(F.sum("_tm").over(before), F.lit(0)).alias("_om"),
-        (
-            F.coalesce(F.lag("_end", 1).over(Window.partitionBy(*keys).orderBy(BLOCK)), F.lit(0.0))
-            + F.coalesce(F.lag("_end", 2).over(Window.partitionBy(*keys).orderBy(BLOCK)), F.lit(0.0)) * F.col("_decay")
-        ).alias("_carry"),
     )
+    # Block b's end value reaches block b + j with weight decay^(j-1) until that underflows.
+    terms = (F.ceil(F.lit(_UNDERFLOW_LOG) / (F.col("_B") * -F.ln(r))) + 1).cast("int")
+    carries = (
+        totals.join(rows.select(*keys, n_col, "_B").distinct(), keys)
+        .select(*keys, BLOCK, "_end", "_decay", F.explode(F.sequence(F.lit(1), terms)).alias("_j"))
+        .groupBy(*keys, (F.col(BLOCK) + F.col("_j")).alias(BLOCK))
+        .agg(F.sum(F.col("_end") * F.pow(F.col("_decay"), F.col("_j") - 1)).alias("_carry"))
+    )
+    offsets = offsets.join(carries, [*keys, BLOCK], "left").fillna(0.0, subset=["_carry"])
     prefixed = rows.join(offsets, [*keys, BLOCK]).select(
         *keys,
         n_col,
