@@ -210,3 +210,8 @@ m AS (SELECT cluster, 'return' AS metric, y AS v FROM lab UNION ALL SELECT clust
 q AS (SELECT cluster, metric, quantile_cont(v, [0.1, 0.25, 0.5, 0.75, 0.9]) AS q FROM m GROUP BY cluster, metric)
 SELECT 'Grupo ' || cluster AS cluster, metric, q[1] AS q10, q[2] AS q25, q[3] AS q50, q[4] AS q75, q[5] AS q90 FROM q"""
 )
+
+
+def cluster_report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics row of :func:`cluster_report` (k-means partition) for the reporting month."""
+    return cluster_report(spark, data_dir).metrics

@@ -128,3 +128,10 @@ def test_cluster_report_outputs(spark, mid_dir):
     corr = report.correlation.collect()
     symbols = {r.symbol_a for r in corr}
     assert len(corr) == len(symbols) ** 2
+
+
+def test_report_metrics_row(spark, mid_dir):
+    row = clusters.cluster_report_metrics(spark, mid_dir).collect()
+    points = clusters.cluster_report_points(spark, mid_dir).count()
+    assert len(row) == 1 and row[0].n_assets == points and row[0].n_clusters == min(4, points)
+    assert -1.0 <= row[0].silhouette <= 1.0
