@@ -95,7 +95,7 @@ def indicator_frame(
         full = F.count("log_return").over(frame) == n
         out = out.withColumn(f"volatility_{n}", F.when(full, F.stddev_samp("log_return").over(frame)))
     if exponential:
-        out = _with_ema(out, keys, n, r, alpha, block_rows, by_block)
+        out = _with_ema(out, staged, keys, n, r, alpha, block_rows, by_block)
 
     cols = [*keys, "ts", "close"]
     if returns:
@@ -111,6 +111,7 @@ def indicator_frame(
 
 def _with_ema(
     df: DataFrame,
+    staged: DataFrame,
     keys: list[str],
     n: int,
     r: float,
@@ -132,7 +133,7 @@ def _with_ema(
     # End value of each block with zero carry: sum_j w_j x_j r^(len - 1 - j).
     length = F.least(F.lit(block_rows), F.col(ROWS) - F.col(BLOCK) * F.lit(block_rows))
     ends = (
-        df.where(own)
+        staged.where(own)
         .groupBy(*keys, BLOCK)
         .agg(F.sum(weight * x * F.pow(rr, length - 1 - k)).alias("_end"))
     )
@@ -241,6 +242,10 @@ def variable_window_indicators(
         .withColumn("_e", F.sum(F.when(own, weight * x * F.pow(r, -k)).otherwise(F.lit(0.0))).over(running))
         .where(own)
     )
+    # Three branches read these rows; a reliable checkpoint computes them once.
+    if not rows.sparkSession.sparkContext.getCheckpointDir():
+        rows.sparkSession.sparkContext.setCheckpointDir(rows.sparkSession.conf.get("spark.checkpoint.dir"))
+    rows = rows.checkpoint(eager=True)
 
     # Per-block totals give each block's offset in the running sums and its EMA end value.
     length = F.least(F.col("_B"), F.col(ROWS) - F.col(BLOCK) * F.col("_B"))

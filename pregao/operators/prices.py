@@ -71,3 +71,18 @@ def filter_session(df: DataFrame, skip_auction: bool = False, ts_col: str = "ts"
     if skip_auction:
         cond = cond & ~((clock >= 16 * 3600 + 55 * 60) & (clock < 17 * 3600))
     return df.where(cond)
+
+
+def attach_symbol_ids(batch: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Replace the symbol text of a staged batch by its surrogate key (exact match)."""
+    return batch.join(symbols.select("symbol", "symbol_id"), "symbol").drop("symbol")
+
+
+def distinct_symbols(batch: DataFrame) -> DataFrame:
+    """The distinct symbol texts of a batch."""
+    return batch.select("symbol").distinct()
+
+
+def sort_chronological(df: DataFrame, key: str = "symbol", ts_col: str = "ts") -> DataFrame:
+    """Order final output by symbol, then time (only for presentation; it is a global sort)."""
+    return df.orderBy(key, ts_col)

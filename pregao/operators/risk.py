@@ -202,3 +202,17 @@ def returns_lists(returns: DataFrame, keys: Sequence[str] = ("symbol",)) -> Data
         .agg(ordered.alias("_pairs"))
         .select(*keys, F.transform("_pairs", lambda p: p["log_return"]).alias("returns"))
     )
+
+
+def returns_matrix(grid: DataFrame, symbols: list[str]) -> DataFrame:
+    """Wide time-by-symbol matrix from the long grid, one column per listed symbol.
+
+    The column list must be given (it is the width of the result), so Spark
+    does not have to collect the distinct symbols first.  Missing cells are 0.0.
+    """
+    return grid.groupBy("ts").pivot("symbol", symbols).agg(F.first("r")).fillna(0.0)
+
+
+def to_json_records(df: DataFrame, name: str = "record") -> DataFrame:
+    """Each row as one JSON object text (nulls written as ``null``)."""
+    return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias(name))

@@ -112,3 +112,28 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "symbols")
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> None:
+    """Register the data folder's tables as temporary views under their own names."""
+    for name in names or list(SCHEMAS):
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def sql_scan(spark: SparkSession, query: str, params: dict | None = None) -> DataFrame:
+    """Run SQL with named parameters (``:name``) over registered views.
+
+    An empty result is still a DataFrame with the query's columns.
+    """
+    return spark.sql(query, args=params or {})
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """UNION ALL of batches with the same columns (by name); ``None`` entries are skipped."""
+    present = [b for b in batches if b is not None]
+    if not present:
+        raise ValueError("no batch to union")
+    out = present[0]
+    for b in present[1:]:
+        out = out.unionByName(b)
+    return out
