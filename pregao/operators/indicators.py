@@ -200,7 +200,8 @@ def variable_window_indicators(
     Window frames need a literal length, so this form works with running
     (prefix) sums instead: per key, ``P[i]`` is the sum of the first ``i + 1``
     values, and a trailing frame of ``n`` rows is ``P[i] - P[i - n]``, found by
-    an equi-join on ``(key, position)``.  Closes are summed as exact decimals;
+    an equi-join on ``(key, position)``.  Rows may come with their positions
+    (``_pos``, 0-based, and ``_rows`` per key) already known.  Closes are summed as exact decimals;
     returns and squared returns in double, giving the sample variance
     ``(S2 - S1^2 / n) / (n - 1)``.  The EMA uses the blocked closed form of
     the module docstring with a per-key decay.  Output columns: ``keys``,
@@ -216,7 +217,10 @@ def variable_window_indicators(
     else:
         block = F.lit(int(block_rows)).cast("long")
 
-    base = add_positions(prices.select(*keys, n_col, "ts", "close"), keys).withColumn("_B", block)
+    if POS in prices.columns and ROWS in prices.columns:
+        base = prices.select(*keys, n_col, "ts", "close", POS, ROWS).withColumn("_B", block)
+    else:
+        base = add_positions(prices.select(*keys, n_col, "ts", "close"), keys).withColumn("_B", block)
     own_block = F.floor(F.col(POS) / F.col("_B")).cast("long")
     tail = (F.col(POS) % F.col("_B")) == (F.col("_B") - 1)
     staged = (
@@ -242,10 +246,7 @@ def variable_window_indicators(
         .withColumn("_e", F.sum(F.when(own, weight * x * F.pow(r, -k)).otherwise(F.lit(0.0))).over(running))
         .where(own)
     )
-    # Three branches read these rows; a reliable checkpoint computes them once.
-    if not rows.sparkSession.sparkContext.getCheckpointDir():
-        rows.sparkSession.sparkContext.setCheckpointDir(rows.sparkSession.conf.get("spark.checkpoint.dir"))
-    rows = rows.checkpoint(eager=True)
+
 
     # Per-block totals give each block's offset in the running sums and its EMA end value.
     length = F.least(F.col("_B"), F.col(ROWS) - F.col(BLOCK) * F.col("_B"))
