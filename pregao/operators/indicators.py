@@ -198,120 +198,104 @@ def variable_window_indicators(
     """The four indicators when each key has its own window length ``n_col``.
 
     Window frames need a literal length, so this form works with running
-    (prefix) sums instead: per key, ``P[i]`` is the sum of the first ``i + 1``
-    values, and a trailing frame of ``n`` rows is ``P[i] - P[i - n]``, found by
-    an equi-join on ``(key, position)``.  Rows may come with their positions
-    (``_pos``, 0-based, and ``_rows`` per key) already known.  Closes are summed as exact decimals;
-    returns and squared returns in double, giving the sample variance
-    ``(S2 - S1^2 / n) / (n - 1)``.  The EMA uses the blocked closed form of
-    the module docstring with a per-key decay.  Output columns: ``keys``,
-    ``ts``, ``close``, ``log_return``, ``ma``, ``ema``, ``volatility``.
+    sums instead.  Rows are split into per-key blocks of positions; each block
+    also receives the last ``n`` rows of the block before it (a halo), so
+    inside ``(key, block)`` a trailing frame of ``n`` rows is
+    ``P[i] - P[i - n]`` of the block's running sums, the row ``n`` back being
+    found by an equi-join on ``(key, block, position)``.  Closes are summed as
+    exact decimals; returns and squared returns in double, giving the sample
+    variance ``(S2 - S1^2 / n) / (n - 1)``.  The EMA uses the blocked closed
+    form of the module docstring with a per-key decay.  Rows may come with
+    their positions (``_pos``, 0-based, and ``_rows`` per key) already known.
+    Output columns: ``keys``, ``ts``, ``close``, ``log_return``, ``ma``,
+    ``ema``, ``volatility``.
     """
     keys = list(keys)
     n = F.col(n_col)
     r = (n - 1).cast("double") / (n + 1).cast("double")
     alpha = F.lit(2.0) / (n + 1).cast("double")
-    # Per-key block length so that r^(2B) underflows (see ema_block_rows).
+    # Per-key block length so that r^(2B) underflows (see ema_block_rows); always longer than n.
     if block_rows is None:
         block = F.greatest(F.lit(64), F.ceil(F.lit(_UNDERFLOW_LOG) / (F.lit(-2.0) * F.ln(r))) + 1).cast("long")
     else:
-        block = F.lit(int(block_rows)).cast("long")
+        block = F.greatest(F.lit(int(block_rows)), n + 1).cast("long")
 
     if POS in prices.columns and ROWS in prices.columns:
         base = prices.select(*keys, n_col, "ts", "close", POS, ROWS).withColumn("_B", block)
     else:
         base = add_positions(prices.select(*keys, n_col, "ts", "close"), keys).withColumn("_B", block)
     own_block = F.floor(F.col(POS) / F.col("_B")).cast("long")
-    tail = (F.col(POS) % F.col("_B")) == (F.col("_B") - 1)
+    tail = (F.col(POS) % F.col("_B")) >= (F.col("_B") - n)
     staged = (
         base.withColumn("_own", own_block)
         .withColumn(BLOCK, F.explode(F.when(tail, F.array(own_block, own_block + 1)).otherwise(F.array(own_block))))
         .withColumn(HALO, F.col(BLOCK) != F.col("_own"))
         .drop("_own")
     )
-    by_block = Window.partitionBy(*keys, BLOCK).orderBy(POS)
-    running = by_block.rowsBetween(Window.unboundedPreceding, 0)
     own = ~F.col(HALO)
     k = F.col(POS) - F.col(BLOCK) * F.col("_B")
     weight = F.when(F.col(POS) == 0, F.lit(1.0)).otherwise(alpha)
     x = F.col("close").cast("double")
 
-    rows = staged.withColumn("log_return", log_ratio(F.col("close"), F.lag("close").over(by_block)))
-    ret = F.coalesce(F.col("log_return"), F.lit(0.0))
-    rows = (
-        rows.withColumn("_c", F.sum(F.when(own, F.col("close"))).over(running))
-        .withColumn("_s1", F.sum(F.when(own, ret)).over(running))
-        .withColumn("_s2", F.sum(F.when(own, ret * ret)).over(running))
-        .withColumn("_m", F.sum(F.when(own & F.col("log_return").isNotNull(), F.lit(1)).otherwise(F.lit(0))).over(running))
-        .withColumn("_e", F.sum(F.when(own, weight * x * F.pow(r, -k)).otherwise(F.lit(0.0))).over(running))
-        .where(own)
-    )
-
-
-    # Per-block totals give each block's offset in the running sums and its EMA end value.
+    # EMA block ends (zero carry) straight from the positioned rows, then carried forward.
     length = F.least(F.col("_B"), F.col(ROWS) - F.col(BLOCK) * F.col("_B"))
-    totals = rows.groupBy(*keys, BLOCK).agg(
-        F.sum("close").alias("_tc"),
-        F.sum(ret).alias("_t1"),
-        F.sum(ret * ret).alias("_t2"),
-        F.count("log_return").alias("_tm"),
-        F.sum(weight * x * F.pow(r, length - 1 - k)).alias("_end"),
-        F.first(F.pow(r, F.col("_B"))).alias("_decay"),
-    )
-    before = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        BLOCK,
-        F.coalesce(F.sum("_tc").over(before), F.lit(0)).alias("_oc"),
-        F.coalesce(F.sum("_t1").over(before), F.lit(0.0)).alias("_o1"),
-        F.coalesce(F.sum("_t2").over(before), F.lit(0.0)).alias("_o2"),
-        F.coalesce(F.sum("_tm").over(before), F.lit(0)).alias("_om"),
-    )
-    # Block b's end value reaches block b + j with weight decay^(j-1) until that underflows.
     terms = (F.ceil(F.lit(_UNDERFLOW_LOG) / (F.col("_B") * -F.ln(r))) + 1).cast("int")
+    ends = (
+        staged.where(own)
+        .groupBy(*keys, BLOCK)
+        .agg(
+            F.sum(weight * x * F.pow(r, length - 1 - k)).alias("_end"),
+            F.first(F.pow(r, F.col("_B"))).alias("_decay"),
+            F.first(terms).alias("_terms"),
+        )
+    )
     carries = (
-        totals.join(rows.select(*keys, n_col, "_B").distinct(), keys)
-        .select(*keys, BLOCK, "_end", "_decay", F.explode(F.sequence(F.lit(1), terms)).alias("_j"))
+        ends.select(*keys, BLOCK, "_end", "_decay", F.explode(F.sequence(F.lit(1), F.col("_terms"))).alias("_j"))
         .groupBy(*keys, (F.col(BLOCK) + F.col("_j")).alias(BLOCK))
         .agg(F.sum(F.col("_end") * F.pow(F.col("_decay"), F.col("_j") - 1)).alias("_carry"))
     )
-    offsets = offsets.join(carries, [*keys, BLOCK], "left").fillna(0.0, subset=["_carry"])
-    prefixed = rows.join(offsets, [*keys, BLOCK]).select(
-        *keys,
-        n_col,
-        POS,
-        "ts",
-        "close",
-        "log_return",
-        (F.col("_oc") + F.col("_c")).alias("_pc"),
-        (F.col("_o1") + F.col("_s1")).alias("_p1"),
-        (F.col("_o2") + F.col("_s2")).alias("_p2"),
-        (F.col("_om") + F.col("_m")).alias("_pm"),
-        (F.pow(r, k) * F.col("_e") + F.pow(r, k + 1) * F.col("_carry")).alias("_ema"),
+
+    by_block = Window.partitionBy(*keys, BLOCK).orderBy(POS)
+    running = by_block.rowsBetween(Window.unboundedPreceding, 0)
+    rows = staged.withColumn("log_return", log_ratio(F.col("close"), F.lag("close").over(by_block)))
+    ret = F.coalesce(F.col("log_return"), F.lit(0.0))
+    rows = (
+        rows.withColumn("_c", F.sum("close").over(running))
+        .withColumn("_s1", F.sum(ret).over(running))
+        .withColumn("_s2", F.sum(ret * ret).over(running))
+        .withColumn("_m", F.sum(F.when(F.col("log_return").isNotNull(), F.lit(1)).otherwise(F.lit(0))).over(running))
+        .withColumn("_e", F.sum(F.when(own, weight * x * F.pow(r, -k)).otherwise(F.lit(0.0))).over(running))
     )
-    back = prefixed.select(
+    back = rows.select(
         *keys,
+        BLOCK,
         F.col(POS).alias("_at"),
-        F.col("_pc").alias("_bc"),
-        F.col("_p1").alias("_b1"),
-        F.col("_p2").alias("_b2"),
-        F.col("_pm").alias("_bm"),
+        F.col("_c").alias("_bc"),
+        F.col("_s1").alias("_b1"),
+        F.col("_s2").alias("_b2"),
+        F.col("_m").alias("_bm"),
+    )
+    joined = (
+        rows.where(own)
+        .withColumn("_at", F.col(POS) - n)
+        .join(back, [*keys, BLOCK, "_at"], "left")
+        .join(carries, [*keys, BLOCK], "left")
     )
-    joined = prefixed.withColumn("_at", F.col(POS) - n).join(back, [*keys, "_at"], "left")
     nd = n.cast("double")
-    sc = F.col("_pc") - F.coalesce(F.col("_bc"), F.lit(0))
-    s1 = F.col("_p1") - F.coalesce(F.col("_b1"), F.lit(0.0))
-    s2 = F.col("_p2") - F.coalesce(F.col("_b2"), F.lit(0.0))
-    m = F.col("_pm") - F.coalesce(F.col("_bm"), F.lit(0))
+    sc = F.col("_c") - F.coalesce(F.col("_bc"), F.lit(0))
+    s1 = F.col("_s1") - F.coalesce(F.col("_b1"), F.lit(0.0))
+    s2 = F.col("_s2") - F.coalesce(F.col("_b2"), F.lit(0.0))
+    m = F.col("_m") - F.coalesce(F.col("_bm"), F.lit(0))
     var = F.greatest((s2 - s1 * s1 / nd) / (nd - 1), F.lit(0.0))
     ma = F.when(F.col(POS) >= n - 1, F.rint((sc * 100).cast("double") / nd) / F.lit(100.0) + F.lit(0.0))
     vol = F.when(m == n, F.sqrt(var))
+    ema = F.pow(r, k) * F.col("_e") + F.pow(r, k + 1) * F.coalesce(F.col("_carry"), F.lit(0.0))
     return joined.select(
         *keys,
         "ts",
         "close",
         "log_return",
         ma.alias("ma"),
-        round_half_even(F.col("_ema"), 2).alias("ema"),
+        round_half_even(ema, 2).alias("ema"),
         vol.alias("volatility"),
     )
