@@ -140,7 +140,7 @@ def cluster_report_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_report(spark, data_dir).points
 
 
-# Reference SQL (DuckDB) for the fixed grouping of the reporting month.
+# Expected-result SQL (DuckDB) for the fixed grouping of the reporting month.
 
 _FIXED_GROUPS = f"""
 WITH p AS (

@@ -209,7 +209,7 @@ def returns_export(spark: SparkSession, data_dir: str, start: str = REPORT_START
     return returns_lists(returns, ["symbol"])
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return for the
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return for the
 # default parameters, over views named after the tables.  Tests compare the
 # Spark results with these statements.
 

@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with DuckDB reference SQL."""
+"""Helpers that compare a Spark result with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 

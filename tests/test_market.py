@@ -1,4 +1,4 @@
-"""Bar analytics jobs against their reference SQL."""
+"""Bar analytics jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
