@@ -37,7 +37,7 @@ def test_fixed_grouping_matches_sql(spark, request, folder, job, sql, keys):
 
 
 def _hand_points(spark):
-    # (symbol, x = volatility, y = cum_return, cluster)
+    # Made-up points: (symbol, x = volatility, y = cum_return, cluster)
     rows = [("A", 1.0, 1.0, 0), ("B", 1.0, 2.0, 0), ("C", 1.0, 4.0, 0), ("D", 5.0, 10.0, 1), ("E", 6.0, 11.0, 1), ("F", 2.0, 30.0, 2)]
     return spark.createDataFrame(rows, "symbol string, x double, y double, cluster int")
 
@@ -96,6 +96,7 @@ def test_cluster_assets_is_fixed_point(spark, request, folder):
 
 
 def test_grouped_kmeans_matches_laws(spark):
+    # Made-up random points in five groups plus a one-point group.
     rng = np.random.default_rng(3)
     rows = []
     for g in range(5):

@@ -22,6 +22,7 @@ def test_sql_scan_with_parameters_keeps_columns(spark, small_dir):
 
 
 def test_union_and_lookup(spark):
+    # Made-up batches and dimension rows.
     a = spark.createDataFrame([("AAAA3.SA", 1)], "symbol string, v int")
     b = spark.createDataFrame([("BBBB4.SA", 2)], "symbol string, v int")
     dim = spark.createDataFrame([(7, "AAAA3.SA"), (8, "BBBB4.SA")], "symbol_id long, symbol string")
@@ -30,6 +31,7 @@ def test_union_and_lookup(spark):
 
 
 def test_wide_matrix_and_json(spark):
+    # Made-up grid of two returns.
     t0, t1 = dt.datetime(2026, 7, 6, 10, 0), dt.datetime(2026, 7, 6, 10, 5)
     grid = spark.createDataFrame([(t0, "A", 0.1), (t1, "B", -0.2)], "ts timestamp_ntz, symbol string, r double")
     wide = {r.ts: (r.A, r.B) for r in returns_matrix(grid, ["A", "B"]).collect()}
