@@ -193,7 +193,12 @@ def return_correlation(returns: DataFrame, groups: Sequence[str] = ()) -> DataFr
 
 
 def returns_lists(returns: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Each key's non-null log returns as one array in time order."""
+    """Each key's non-null log returns as one array in time order.
+
+    The result row holds the key's whole list for the period, so its size is
+    bounded by the period's bars of one symbol; lists are built partially per
+    task and merged.
+    """
     keys = list(keys)
     ordered = F.sort_array(F.collect_list(F.struct("ts", "log_return")))
     return (
