@@ -136,3 +136,14 @@ def test_report_metrics_row(spark, mid_dir):
     points = clusters.cluster_report_points(spark, mid_dir).count()
     assert len(row) == 1 and row[0].n_assets == points and row[0].n_clusters == min(4, points)
     assert -1.0 <= row[0].silhouette <= 1.0
+
+
+def test_group_silhouette_exact_and_sampled(spark):
+    from pregao.operators.clustering import silhouette_by_group
+
+    pts = _hand_points(spark).withColumn("g", F.lit(1)).withColumn("k", F.lit(3))
+    exact = silhouette_by_group(pts, ["g"], "k").collect()[0]
+    assert (exact.n_clusters, exact.n_assets, exact.silhouette) == (3, 6, 0.672)
+    first = silhouette_by_group(pts, ["g"], "k", max_exact=4, seed=7).collect()[0].silhouette
+    again = silhouette_by_group(pts, ["g"], "k", max_exact=4, seed=7).collect()[0].silhouette
+    assert first == again and -1.0 <= first <= 1.0
