@@ -4,10 +4,10 @@ A symbol's series can be arbitrarily long, and one symbol may carry a large
 share of all rows.  ``Window.partitionBy(symbol)`` would send all of it to a
 single task.  Instead rows are numbered in two steps:
 
-1. rows are counted per ``(key, day)``, and a running sum over those small
-   counts gives each day's offset (a key has at most one count per calendar
-   day, so this table is bounded by the calendar, not by the data);
-2. ``row_number`` inside ``(key, day)`` plus the day offset gives the
+1. rows are counted per ``(key, hour)``, and a running sum over those small
+   counts gives each hour's offset (a key has at most one count per clock
+   hour, so this table is bounded by the calendar, not by the data);
+2. ``row_number`` inside ``(key, hour)`` plus the hour offset gives the
    position of the row in its key's whole order.
 
 Windows that look back a fixed number of rows then run per
@@ -37,10 +37,10 @@ def add_positions(
     """Add ``_pos`` (0-based position by ``order_col`` within ``keys``) and ``_rows``.
 
     ``order_col`` must be unique within a key.  ``chunk`` must be monotone in
-    ``order_col``; by default it is the calendar day of the order column.
+    ``order_col``; by default it is the clock hour of the order column.
     """
     keys = list(keys)
-    chunk_expr = chunk if chunk is not None else F.to_date(F.col(order_col))
+    chunk_expr = chunk if chunk is not None else F.date_trunc("hour", F.col(order_col))
     rows = df.withColumn("_chunk", chunk_expr)
     counts = rows.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_chunk_rows"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
