@@ -24,9 +24,6 @@ from pyspark.sql import types as T
 
 from pregao.functions.numeric import round_half_even
 
-FEATURE_COLUMNS = ["symbol", "cum_return", "volatility"]
-
-
 def risk_return(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: ``100 * sum(r)`` and ``100 * stddev_samp(r)``, both to 4 places.
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pregao.functions.numeric import pct_change
 from pregao.functions.text import change_text, currency_text
 
-SUMMARY_COLUMNS = ["symbol", "first_close", "last_close", "pct_change"]
 UNKNOWN_COMPANY = "Empresa B3"
 
 
