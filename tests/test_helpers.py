@@ -43,3 +43,33 @@ def test_wide_matrix_and_json(spark):
 def test_epoch_to_local_is_sao_paulo_time(spark):
     df = spark.createDataFrame([(1783342800,)], "s long")
     assert df.select(epoch_to_local(F.col("s")).alias("t")).collect()[0].t == dt.datetime(2026, 7, 6, 10, 0)
+
+
+def test_session_filter_edges(spark):
+    from pregao.operators.prices import filter_session
+
+    # Made-up bar times around the session edges (2026-07-06 is a Monday, 07-11 a Saturday).
+    times = [
+        dt.datetime(2026, 7, 6, 9, 59, 59, 900000),
+        dt.datetime(2026, 7, 6, 10, 0),
+        dt.datetime(2026, 7, 6, 16, 55),
+        dt.datetime(2026, 7, 6, 16, 59, 59, 500000),
+        dt.datetime(2026, 7, 6, 17, 0),
+        dt.datetime(2026, 7, 6, 17, 59, 59, 500000),
+        dt.datetime(2026, 7, 6, 18, 0),
+        dt.datetime(2026, 7, 11, 12, 0),
+    ]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    kept = sorted(r.ts for r in filter_session(df).collect())
+    assert kept == times[1:6]
+    no_auction = sorted(r.ts for r in filter_session(df, skip_auction=True).collect())
+    assert no_auction == [times[1], times[4], times[5]]
+
+
+def test_change_text_edges(spark):
+    from pregao.functions.text import change_text, currency_text
+
+    df = spark.createDataFrame([(40.0, "12.5"), (-15.5, "0"), (0.0, "7.05"), (None, "1")], "p double, c string")
+    rows = df.select(change_text(F.col("p")).alias("t"), currency_text(F.col("c").cast("decimal(12,2)")).alias("m")).collect()
+    assert [r.t for r in rows] == ["+40%", "-15.5%", "0%", None]
+    assert [r.m for r in rows] == ["R$ 12.50", "R$ 0.00", "R$ 7.05", "R$ 1.00"]
