@@ -107,7 +107,8 @@ def mix(docs: DataFrame) -> DataFrame:
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     limits = stored(_thresholds(sized, stored(targets, "mix")).withColumnsRenamed({"source": "_of", "rounds": "_rounds", "threshold": "_end"}), "mix")
     # The same rows serve as input of the join when nothing but the key columns is asked for.
-    rows = sized.drop("hash").withColumn("_hash", sized["hash"]) if set(docs.columns) == {"doc_id", "source", "size"} else docs.withColumn("_hash", spread())
+    only_keys = set(docs.columns) == {"doc_id", "source", "size"}
+    rows = sized.withColumnRenamed("hash", "_hash") if only_keys else docs.withColumn("_hash", spread())
     joined = rows.join(limits, F.col("source").eqNullSafe(F.col("_of")))
     copies = F.col("_rounds") + (F.col("_hash") < F.col("_end")).cast("long")
     return joined.withColumn("copies", copies).drop("_of", "_rounds", "_end", "_hash")
