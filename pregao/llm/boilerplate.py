@@ -8,19 +8,21 @@ at least ``min_sites`` sites are then removed from every document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.texts import documents, stored
+from pregao.llm.texts import documents, neutral_names, stored
 
 MIN_SITES = 5
 SKETCH_BITS = 8  # standard error about 6.5 %
 NEAR = 0.3  # estimates within this share of the limit are counted exactly: over four standard errors
 
-_LINES = F.split("text", "\n")
 
+def _lines() -> Column:
+    return F.split("text", "\n")
 
-def _line_key(line):
+
+def _line_key(line: Column) -> Column:
     """A hash of the line without surrounding white space; null for blank lines."""
     trimmed = F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))
     return F.when(trimmed != "", F.xxhash64(trimmed))
@@ -47,17 +49,21 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
 
     Blank lines and null texts stay as they are.  A former ``n_removed`` column is replaced.
     """
-    docs = docs.drop("n_removed")
-    lines = stored(docs.select(F.xxhash64("text").alias("page"), F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(F.transform(_LINES, _line_key))).alias("line")).where("line IS NOT NULL"), "lines")
+    docs, restore = neutral_names(docs.drop("n_removed"), {"text", site})
+    keys = F.explode(F.array_distinct(F.transform(_lines(), _line_key))).alias("line")
+    lines = docs.select(F.xxhash64("text").alias("page"), F.col(site).cast("string").alias("site"), keys)
+    lines = stored(lines.where("line IS NOT NULL"), "lines")
     spread = spread_lines(lines.select("line", "site"), min_sites)
     # Texts that are equal share one row here, so copies add nothing.
     cuts = lines.join(spread, "line", "left_semi").groupBy("page").agg(F.collect_set("line").alias("cut"))
-    joined = docs.withColumn("_page", F.xxhash64("text")).join(cuts.withColumnsRenamed({"page": "_of", "cut": "_cut"}), F.col("_page") == F.col("_of"), "left")
-    kept = F.filter(_LINES, lambda x: ~F.coalesce(F.array_contains("_cut", _line_key(x)), F.lit(False)))
-    return joined.withColumns({
-        "text": F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_removed": F.coalesce(F.when(F.col("_cut").isNotNull(), F.size(_LINES) - F.size(kept)), F.lit(0)),
-    }).drop("_page", "_of", "_cut")
+    joined = docs.join(cuts, F.xxhash64("text") == F.col("page"), "left")
+    kept = F.filter(_lines(), lambda x: ~F.coalesce(F.array_contains("cut", _line_key(x)), F.lit(False)))
+    known = F.col("cut").isNotNull()
+    cleaned = joined.select(
+        *[F.when(known, F.array_join(kept, "\n")).otherwise(F.col(c)).alias(c) if c == "text" else c for c in docs.columns],
+        F.when(known, F.size(_lines()) - F.size(kept)).otherwise(0).alias("n_removed"),
+    )
+    return restore(cleaned, "n_removed")
 
 
 def cleaned_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pregao.llm.texts import LOWER, documents, span_hashes, stored, table, text_chunks, word_spans
+from pregao.llm.texts import LOWER, documents, neutral_names, span_hashes, stored, table, text_chunks, word_spans
 
 WINDOW_WORDS = 10
 BLOCK_WINDOWS = 250_000  # about 40 MB in a Python worker
@@ -159,9 +159,8 @@ def mark_contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WOR
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """The documents that share no window with any item, with their columns as they were."""
-    named = docs.toDF(*[f"c{i}_{c}" if c in ("n_words", "spans", "items") else c for i, c in enumerate(docs.columns)])
-    clean = mark_contamination(named, items, size).where(F.size("spans") == 0)
-    return clean.select(*[F.col(f"`{a}`").alias(b) for a, b in zip(named.columns, docs.columns, strict=True)])
+    docs, restore = neutral_names(docs, {"text"})
+    return restore(mark_contamination(docs, items, size).where(F.size("spans") == 0))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pregao.llm.texts import documents, stored
+from pregao.llm.texts import documents, neutral_names, stored
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -125,11 +125,6 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     All columns stay as they were, whatever their names.
     """
-    names = [f"c{i}" if c not in ("doc_id", "source") else c for i, c in enumerate(docs.columns)]
-    plain = docs.toDF(*names)
-    text = names[docs.columns.index("text")]
-    sized = plain.withColumn("size", words(F.col(text)))
-    taken = mix(sized).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
-        *[F.col(a).alias(b) for a, b in zip(names, docs.columns, strict=True)]
-    )
+    docs, restore = neutral_names(docs, {"doc_id", "source", "text"})
+    taken = mix(docs.withColumn("size", words(F.col("text")))).where("copies > 0")
+    return restore(taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))))

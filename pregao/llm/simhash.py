@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pregao.llm.texts import LOWER_TABLE, documents, stored, string_buffers
+from pregao.llm.texts import LOWER_TABLE, documents, neutral_names, stored, string_buffers
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -263,12 +263,13 @@ def keep_one_each(docs: DataFrame, size: int = SHINGLE_WORDS, budget: int = MAX_
 
     Of rows that repeat an id, one stays.  Rows without an id stay as they are.
     """
+    docs, restore = neutral_names(docs, {"doc_id", "text"})
     groups = near_duplicates(docs, size, budget)
     stay = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_stay")).distinct()
     once = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     known = docs.where("doc_id IS NOT NULL").join(stay, F.col("doc_id") == F.col("_stay")).drop("_stay")
     known = known.withColumn("_row", F.row_number().over(once)).where("_row = 1").drop("_row")
-    return known.unionByName(docs.where("doc_id IS NULL"))
+    return restore(known.unionByName(docs.where("doc_id IS NULL")))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

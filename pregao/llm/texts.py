@@ -8,7 +8,7 @@ texts never needs many times its own size in memory.  A text is never split.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def neutral_names(docs: DataFrame, used: set[str]) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``docs`` with columns other than the ``used`` ones renamed, and a function that brings the names back.
+
+    A caller's columns then never clash with those an operator adds.  The function
+    drops the latter, except for those it is given by name.
+    """
+    names = [c if c in used else f"_{i}" for i, c in enumerate(docs.columns)]
+
+    def restore(df: DataFrame, *added: str) -> DataFrame:
+        return df.select(*[F.col(a).alias(b) for a, b in zip(names, docs.columns, strict=True)], *added)
+
+    return docs.toDF(*names), restore
+
+
 def id_fold(folds: int, key: str = "doc_id") -> Column:
     """``crc32`` of the id's decimal text modulo ``folds``; a null id counts as empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds

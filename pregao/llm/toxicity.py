@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.llm.samples import labelled_sample
-from pregao.llm.texts import LOWER_TABLE, documents, id_fold, reply, string_buffers, table
+from pregao.llm.texts import LOWER_TABLE, documents, id_fold, neutral_names, reply, string_buffers, table
 
 SAMPLE_ROWS = 20_000
 DICTIONARY_BYTES = 4096
@@ -210,4 +210,5 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, cut: float = 0.5, sample_rows
     Labels of a fifth of the ids stay unused, so that the filter can be measured on them.
     """
     model = fit(labelled_sample(docs, labels, "toxic", id_fold(5) != 0, sample_rows))
-    return score(docs, model, docs.columns).where(F.col("toxicity") < cut).drop("toxicity")
+    docs, restore = neutral_names(docs, {"text"})
+    return restore(score(docs, model, docs.columns).where(F.col("toxicity") < cut))
