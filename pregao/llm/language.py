@@ -104,6 +104,8 @@ def fit(sample: DataFrame) -> LanguageModel:
     # At most one row per language and seen four-symbol string; the sample bounds them.
     got = sample.mapInArrow(counted, "label string, code long, n long").groupBy("label", "code").agg(F.sum("n").alias("n")).toArrow()
     sample.unpersist()
+    if not got.num_rows:
+        return LanguageModel([], symbols, np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
     names, which = np.unique(np.array(got.column("label").to_pylist(), str), return_inverse=True)
     code, n = got.column("code").to_numpy(), got.column("n").to_numpy()
     kept = np.unique(code >> 6)

@@ -1,14 +1,17 @@
 """Toxic text: which of two zstandard dictionaries compresses its windows better.
 
 One dictionary is built from toxic text, one from ordinary text.  Each holds
-the words that are typical of its class: used by a fair share of the class's
-documents and several times as often as in the other class.  A text is cut into
-windows of a few words (one by default), every window is compressed with both
-dictionaries, and the text's statistic is the largest saving of the toxic one in
-bytes.  Windows stand between fixed marks that both dictionaries hold too, so
-that a known window costs one back-reference and the lengths of ordinary windows
-agree.  The share of toxic documents at each saving, over all sampled documents
-and never falling, gives the score.
+the beginnings of windows that are typical of its class: used by clearly more of
+the class's documents than chance allows, and several times as often as in the
+other class.  A text is cut into windows of a few words (one by default) and every
+window is compressed with both dictionaries; what counts is how many bytes the
+toxic one saves.  Windows stand between fixed marks that both dictionaries hold,
+so that a known beginning or whole window costs one back-reference.
+
+Windows with a saving are few in a toxic text and turn up in ordinary text by
+chance, so a text is rated by how much better its savings fit the rates of toxic
+documents than those of ordinary ones.  The share of toxic documents at each
+rating, over all sampled documents and never falling, gives the score.
 
 Fitting uses a bounded sample of labelled documents; scoring reads every text
 whole, in one pass without a shuffle, and compresses each distinct window of a
@@ -31,38 +34,38 @@ from pyspark.sql import functions as F
 from pregao.llm.samples import labelled_sample
 from pregao.llm.texts import LOWER_TABLE, documents, id_fold, neutral_names, reply, string_buffers, table
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 12_000
 DICTIONARY_BYTES = 4096
-LEVEL = 19
-LARGEST = 24  # savings from here on count as this many bytes
+LEVEL = 3  # higher levels pass over the short matches that count here
+MOST_SAVED = 12  # larger savings count as this many bytes
+LEAST_EVIDENCE = 12.0  # log-likelihood by which a beginning's use in a class must exceed the other class's rate
 CACHED_WINDOWS = 1 << 20
 
 _OPEN, _CLOSE = b"\x01\x02\x03\x04", b"\x05\x06\x07\x08"
 _WORDS = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
+_BEGINNINGS = range(4, 17)  # bytes
+_LEVELS = np.linspace(-8, 24, 65)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The content of both dictionaries, the words per window and the score at each saving."""
+    """Both dictionaries, the words per window, the rates of each saving in ordinary and toxic text, the score per rating."""
 
     toxic: bytes
     ordinary: bytes
     window: int
+    rates: tuple[np.ndarray, np.ndarray]
     scores: np.ndarray
 
 
-def _framed(window: bytes) -> bytes:
-    return _OPEN + window + _CLOSE
-
-
 def windows(text: bytes, size: int) -> list[bytes]:
     """The text's lower-case words in runs of ``size``, the last one shorter."""
     words = _WORDS.findall(text.translate(LOWER_TABLE))
     return words if size == 1 else [b" ".join(words[i : i + size]) for i in range(0, len(words), size)]
 
 
-def _saving(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], int]:
-    """A function of a text's windows that returns the toxic dictionary's largest saving."""
+def _saving(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], np.ndarray]:
+    """A function that counts a text's windows by the bytes that the toxic dictionary saves."""
     settings = zstandard.ZstdCompressionParameters.from_level(
         LEVEL, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS
     )
@@ -74,17 +77,20 @@ def _saving(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], int]:
     by_toxic, by_ordinary = compressor(toxic), compressor(ordinary)
     known: dict[bytes, int] = {}
 
-    def largest(found: list[bytes]) -> int:
-        distinct = set(found)
-        for window in distinct.difference(known):
-            framed = _framed(window)
-            known[window] = len(by_ordinary(framed)) - len(by_toxic(framed))
-        most = max(map(known.__getitem__, distinct), default=0)
+    def savings(found: list[bytes]) -> np.ndarray:
         if len(known) > CACHED_WINDOWS:
             known.clear()
-        return min(LARGEST, max(0, most))
+        for window in set(found).difference(known):
+            framed = _OPEN + window + _CLOSE
+            known[window] = min(MOST_SAVED, max(0, len(by_ordinary(framed)) - len(by_toxic(framed))))
+        return np.bincount(np.fromiter(map(known.__getitem__, found), np.int64, len(found)), minlength=MOST_SAVED + 1)
+
+    return savings
 
-    return largest
+
+def _beginnings(window: bytes) -> list[bytes]:
+    """What a dictionary may hold of a window: its first bytes, or all of it with the closing mark."""
+    return [*(window[:k] for k in _BEGINNINGS if k <= len(window)), window + _CLOSE]
 
 
 def _texts(column: pa.Array) -> Iterator[bytes]:
@@ -94,72 +100,94 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
         yield bytes(whole[ends[i] : ends[i + 1]])
 
 
-LEAST_DOCUMENTS = 4  # fewer uses say nothing about a class
-
-
-def _dictionary(own: Counter, other: Counter, n_own: int, n_other: int, share: float, times: float) -> bytes:
-    """Framed windows typical of a class, the most telling ones last, where references are cheapest."""
-    rate = {w: (c / n_own, (other[w] + 0.5) / (n_other + 1)) for w, c in own.items()}
-    telling = {w: a * np.log(a / b) for w, (a, b) in rate.items() if a >= share and a >= times * b and own[w] >= LEAST_DOCUMENTS}
-    content = b""
-    for word in sorted(telling, key=lambda w: (-telling[w], w)):
-        if len(content) + len(_framed(word)) > DICTIONARY_BYTES:
+def _dictionary(own: Counter, other: Counter, n_own: int, n_other: int, times: float) -> bytes:
+    """Beginnings typical of a class, the most telling ones last, where references are cheapest."""
+    telling = {}
+    for piece, n in own.items():
+        usual = (other[piece] + 0.5) / (n_other + 1)
+        chance = usual * n_own
+        if n >= times * chance and n * np.log(n / chance) - (n - chance) >= LEAST_EVIDENCE:
+            telling[piece] = n / n_own - usual
+    content, taken, covered = b"", set(), set()
+    for piece in sorted(telling, key=lambda w: (-telling[w], -len(w), w)):
+        # Of beginnings that continue each other, only the most telling is held.
+        if piece in covered or taken.intersection(_beginnings(piece)):
+            continue
+        if len(content) + len(_OPEN + piece) > DICTIONARY_BYTES:
             break
-        content = _framed(word) + content
+        content = _OPEN + piece + content
+        taken.add(piece)
+        covered.update(_beginnings(piece))
     return content
 
 
-def fit(sample: DataFrame, window: int = 1, share: float = 0.05, times: float = 4.0) -> ToxicityModel:
+def _rating(savings: np.ndarray, rates: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The level of each text's log-likelihood ratio between toxic and ordinary rates of savings, one row a text."""
+    ordinary, toxic = rates
+    ratio = savings[:, 1:] @ np.log(toxic / ordinary) - savings.sum(1) * (toxic - ordinary).sum()
+    return np.searchsorted(_LEVELS, ratio)
+
+
+def fit(sample: DataFrame, window: int = 1, share: float = 0.01, times: float = 4.0) -> ToxicityModel:
     """Fit to a bounded sample of ``(text, label)`` rows with labels 0 and 1.
 
-    A dictionary takes windows that at least ``share`` of its class's documents
+    A dictionary takes beginnings that at least ``share`` of its class's documents
     use, ``times`` as often as the other class.  Without rows of both classes
     every text gets the sample's share of label 1 (zero without rows).
     """
     sample = sample.persist()
     sizes = {int(r["label"] > 0): r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
-        return ToxicityModel(_framed(b""), _framed(b""), window, np.full(LARGEST + 1, float(1 in sizes)))
+        return ToxicityModel(_OPEN + _CLOSE, _OPEN + _CLOSE, window, (np.ones(MOST_SAVED),) * 2, np.full(len(_LEVELS) + 1, float(1 in sizes)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            kinds = pa.array([k for k in (0, 1) for _ in seen[k]], pa.int32())
+            counts = pa.array([n for k in (0, 1) for n in seen[k].values()], pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array([*seen[0], *seen[1]], pa.binary()), kinds, counts], names=["piece", "label", "n"])
+
         seen = Counter(), Counter()
         for batch in batches:
             for text, label in zip(_texts(batch.column("text")), batch.column("label").to_pylist(), strict=True):
-                seen[label > 0].update(set(windows(text, window)))
-        for label, counts in enumerate(seen):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts), pa.binary()), pa.array([label] * len(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())],
-                names=["window", "label", "n"],
-            )
-
-    # Only windows that enough documents use leave the cluster: at most 1 / share of the windows of an average text.
+                seen[label > 0].update({piece for w in set(windows(text, window)) for piece in _beginnings(w)})
+                if len(seen[0]) + len(seen[1]) > CACHED_WINDOWS:
+                    yield rows()
+                    seen = Counter(), Counter()
+        yield rows()
+
+    # Only beginnings that enough documents use leave the cluster: at most 1 / share of those of an average text.
     common = (
-        sample.mapInArrow(counted, "window binary, label int, n long")
-        .groupBy("window")
+        sample.mapInArrow(counted, "piece binary, label int, n long")
+        .groupBy("piece")
         .agg(*[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1)])
         .where((F.col("n0") >= share * sizes[0]) | (F.col("n1") >= share * sizes[1]))
-        .collect()
+        .toArrow()
     )
-    counts = [Counter({bytes(r["window"]): r[f"n{k}"] for r in common if r[f"n{k}"]}) for k in (0, 1)]
-    toxic = _dictionary(counts[1], counts[0], sizes[1], sizes[0], share, times)
-    ordinary = _dictionary(counts[0], counts[1], sizes[0], sizes[1], share, 1.0)
-    size = max(len(toxic), len(ordinary), len(_framed(b"")))
-    fill = _framed(b"") * (size // len(_framed(b"")) + 1)
-    toxic, ordinary = ((fill + x)[-size:] for x in (toxic, ordinary))
+    pieces = common.column("piece").to_pylist()
+    counts = [Counter(dict(zip(pieces, common.column(f"n{k}").to_pylist(), strict=True))) for k in (0, 1)]
+    toxic = _dictionary(+counts[1], counts[0], sizes[1], sizes[0], times)
+    ordinary = _dictionary(+counts[0], counts[1], sizes[0], sizes[1], times)
+    size = max(len(toxic), len(ordinary)) + len(_OPEN + _CLOSE)
+    fill = (_OPEN + _CLOSE) * (size // len(_OPEN + _CLOSE) + 1)
+    toxic, ordinary = (fill[: size - len(x)] + x for x in (toxic, ordinary))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         saving = _saving(toxic, ordinary)
         for batch in batches:
             savings = [saving(windows(text, window)) for text in _texts(batch.column("text"))]
-            yield reply(batch, ["label"], saving=pa.array(savings, pa.int32()))
+            yield reply(batch, ["label"], savings=pa.array(savings, pa.list_(pa.int64())))
 
-    found = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(measured, "label int, saving int")
-    rows = found.groupBy("saving").agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).collect()
+    # A few numbers for each sampled document.
+    found = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(measured, "label int, savings array<long>").toArrow()
     sample.unpersist()
-    every, bad = np.zeros(LARGEST + 1), np.zeros(LARGEST + 1)
-    for r in rows:
-        every[r["saving"]], bad[r["saving"]] = r["n"], r["toxic"]
-    return ToxicityModel(toxic, ordinary, window, rising_share(bad, every))
+    bad, savings = found.column("label").to_numpy() > 0, np.array(found.column("savings").to_pylist(), np.int64)
+    ordinary_rates, toxic_rates = ((savings[k, 1:].sum(0) + 0.5) / (savings[k].sum() + 1000) for k in (~bad, bad))
+    rates = np.minimum(ordinary_rates, toxic_rates), toxic_rates
+    level = _rating(savings, rates)
+    hits, every = (np.bincount(level, weights, len(_LEVELS) + 1) for weights in (bad, np.ones(len(bad))))
+    # One document a level as the ratio itself predicts it, for levels without any.
+    usual = 1 / (1 + np.exp(-np.append(_LEVELS, _LEVELS[-1]) - np.log(bad.sum() / (~bad).sum())))
+    return ToxicityModel(toxic, ordinary, window, rates, rising_share(hits + usual, every + 1))
 
 
 def rising_share(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -170,7 +198,7 @@ def rising_share(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
         while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             h1, t1, n1 = pools.pop()
             pools[-1] = [pools[-1][0] + h1, pools[-1][1] + t1, pools[-1][2] + n1]
-    return np.concatenate([np.full(int(n), (h + 0.01) / (t + 0.02) if t else 0.0) for h, t, n in pools])
+    return np.concatenate([np.full(int(n), h / t) for h, t, n in pools])
 
 
 def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
@@ -183,7 +211,8 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
         saving = _saving(model.toxic, model.ordinary)
         for batch in batches:
             savings = [saving(windows(text, model.window)) for text in _texts(batch.column("text"))]
-            yield reply(batch, keep, toxicity=pa.array(model.scores[np.array(savings, np.int64)]))
+            ratings = _rating(np.array(savings, np.int64).reshape(-1, MOST_SAVED + 1), model.rates)
+            yield reply(batch, keep, toxicity=pa.array(model.scores[ratings]))
 
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)
 
