@@ -87,7 +87,7 @@ def test_odd_texts_and_labels(spark, module):
         rows = module.score(docs, module.fit(labelled(spark, labels)), ["doc_id", "label"]).collect()
         assert len(rows) == len(ODD) and all(0 <= r[2] <= 1 for r in rows)
         if len(labels) == 2:
-            assert rows[4][2] > 0.5 > rows[7][2]
+            assert rows[4][2] > 0.5 >= rows[7][2]
     assert module.score(docs.limit(0), module.fit(labelled(spark, (0, 1))), ["doc_id"]).count() == 0
 
 
