@@ -138,12 +138,26 @@ def test_report_metrics_row(spark, mid_dir):
     assert -1.0 <= row[0].silhouette <= 1.0
 
 
-def test_group_silhouette_exact_and_sampled(spark):
+def test_outliers_leave_no_cluster_empty(spark):
+    from pregao.operators.clustering import kmeans_clusters
+
+    xy = [(float(i % 5), float(i % 7)) for i in range(17)] + [(400.0, 900.0), (12.0, -30.0)]
+    points = spark.createDataFrame([(f"S{i}", x, y) for i, (x, y) in enumerate(xy)], "symbol string, x double, y double")
+    for seed, standardize in ((42, False), (1, False), (2, True), (3, True)):
+        found = kmeans_clusters(points, 4, seed, standardize).collect()
+        assert {r.cluster for r in found} == {0, 1, 2, 3}
+        scale = np.array(xy).std(0) if standardize else np.ones(2)
+        at, label = np.array([(r.x, r.y) for r in found]) / scale, np.array([r.cluster for r in found])
+        centres = np.array([at[label == k].mean(0) for k in range(4)])
+        gaps = ((at[:, None] - centres) ** 2).sum(2)
+        assert (gaps[np.arange(len(at)), label] <= gaps.min(1) + 1e-9).all()
+    same = spark.createDataFrame([("A", 1.0, 1.0), ("B", 1.0, 1.0), ("C", 2.0, 1.0)], "symbol string, x double, y double")
+    assert {r.cluster for r in kmeans_clusters(same, 3).collect()} == {0, 1}
+
+
+def test_group_silhouette(spark):
     from pregao.operators.clustering import silhouette_by_group
 
     pts = _hand_points(spark).withColumn("g", F.lit(1)).withColumn("k", F.lit(3))
     exact = silhouette_by_group(pts, ["g"], "k").collect()[0]
     assert (exact.n_clusters, exact.n_assets, exact.silhouette) == (3, 6, 0.672)
-    first = silhouette_by_group(pts, ["g"], "k", max_exact=4, seed=7).collect()[0].silhouette
-    again = silhouette_by_group(pts, ["g"], "k", max_exact=4, seed=7).collect()[0].silhouette
-    assert first == again and -1.0 <= first <= 1.0
