@@ -198,7 +198,8 @@ def host(url: Column) -> Column:
 def wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """``(host, places)`` inferred from about ``sample_pages`` pages of each host, chosen by a hash of their URL."""
     named = pages.select(host(F.col("url")).alias("host"), F.coalesce("url", F.lit("")).alias("url"), "html").where("html IS NOT NULL")
-    counts = named.groupBy("host").count().withColumnRenamed("host", "of")
+    # Stored, its size is known, and the pages need not move for this join.
+    counts = stored(named.groupBy("host").agg(F.count("*").alias("count")).withColumnRenamed("host", "of"), "wrappers")
     draw = F.pmod(F.xxhash64("url", F.length("html")), F.lit(1 << 30)) / (1 << 30)
     chosen = named.join(counts, F.col("host") == F.col("of")).where(draw < F.lit(sample_pages) / F.col("count")).select("host", "url", "html")
 
