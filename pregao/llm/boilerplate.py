@@ -4,6 +4,9 @@ Every distinct line gets a HyperLogLog sketch of the sites it appears on; the
 sketches merge as the line's rows are aggregated, so no site list is ever built.
 Lines whose estimate is near the limit get an exact distinct count.  Lines on
 at least ``min_sites`` sites are then removed from every document.
+
+A text copied to many sites says nothing about its lines, so each distinct text
+counts for one of its sites only: what spreads is shared by different texts.
 """
 
 from __future__ import annotations
@@ -50,11 +53,12 @@ def remove_spread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     Blank lines and null texts stay as they are.  A former ``n_removed`` column is replaced.
     """
     docs, restore = neutral_names(docs.drop("n_removed"), {"text", site})
-    keys = F.explode(F.array_distinct(F.transform(_lines(), _line_key))).alias("line")
-    lines = docs.select(F.xxhash64("text").alias("page"), F.col(site).cast("string").alias("site"), keys)
-    lines = stored(lines.where("line IS NOT NULL"), "lines")
+    keys = F.array_distinct(F.transform(_lines(), _line_key)).alias("keys")
+    copies = docs.select(F.xxhash64("text").alias("page"), F.col(site).cast("string").alias("site"), keys)
+    # Chosen by a hash, the sites of different texts stay different even where one site carries all of them.
+    texts = copies.groupBy("page").agg(F.min_by("site", F.xxhash64("page", "site")).alias("site"), F.first("keys").alias("keys"))
+    lines = stored(texts.select("page", "site", F.explode("keys").alias("line")).where("line IS NOT NULL"), "lines")
     spread = spread_lines(lines.select("line", "site"), min_sites)
-    # Texts that are equal share one row here, so copies add nothing.
     cuts = lines.join(spread, "line", "left_semi").groupBy("page").agg(F.collect_set("line").alias("cut"))
     joined = docs.join(cuts, F.xxhash64("text") == F.col("page"), "left")
     kept = F.filter(_lines(), lambda x: ~F.coalesce(F.array_contains("cut", _line_key(x)), F.lit(False)))

@@ -32,3 +32,12 @@ def test_lines_on_many_sites_go(spark):
     found = found.collect()
     assert len(found) == len(rows) and {r["doc_id"]: (r["text"], r["n_removed"]) for r in found} == expected
     assert remove_spread_lines(docs.limit(0)).count() == 0
+
+
+def test_copied_texts_keep_their_own_lines(spark):
+    sites = [f"s{i}" for i in range(20)]
+    rows = [("a story\nof its own\nshared notice", site) for site in sites]
+    rows += [(f"page {i}\nshared notice", site) for i in range(200) for site in (sites[i % 20], "all pages")]
+    found = remove_spread_lines(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert len(found) == len(rows) and {r["n_removed"] for r in found} == {1}
+    assert {r["text"] for r in found} == {"a story\nof its own", *(f"page {i}" for i in range(200))}
