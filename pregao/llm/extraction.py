@@ -1,15 +1,14 @@
-"""Main text of web pages by wrappers inferred from pages of the same host.
-
-A wrapper is a regular expression without alternatives over a page's tokens:
-tags, text slots, optional groups and repeated groups.  It starts as the first
-sampled page and is generalised page by page.  Runs of equal groups, such as
-list items or paragraphs, fold into one repeated group; what only one side has
-becomes optional; text that differs becomes a slot, while text that never
-changes stays constant.
-
-The slots' places among the page's containers tell what a host's main text is:
-everything inside the article where there is one, else all changing text outside
-menus, headers, footers, sidebars, adverts, forms, notices and comments.
+"""Main text of web pages by wrappers inferred from all pages of the same host.
+
+A wrapper knows a host's text slots by the containers around them, and for each
+slot the text that never changes there, such as a notice under every article.
+It is made of counts, so that parts from any number of tasks add up to one
+wrapper and no page is left out, however many a host has.
+
+Each page is matched against its host's wrapper: what the host repeats is dropped,
+and of the text left the names of the containers choose the article where there is
+one, else everything outside menus, headers, footers, sidebars, adverts, forms,
+notices and comments.  Slots that only one page has are judged in the same way.
 """
 
 from __future__ import annotations
@@ -17,9 +16,8 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
-from itertools import groupby
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +25,8 @@ from pyspark.sql import functions as F
 
 from pregao.llm.texts import stored, table
 
-SAMPLE_PAGES = 12
-LONGEST_GROUP = 12
+LEAST_PAGES = 5  # different pages that must have a slot before text can count as fixed there
+FIXED_SHARE = 0.9  # of the pages with a slot; a few pages of another kind do not hide a notice
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -57,8 +55,8 @@ _MAIN_WORDS = {"article", "main", "content", "post", "entry", "story"}
 Text = tuple[str, str]  # the containers around a block, and its text
 
 
-def page_tokens(page: str) -> Iterator[Text | str]:
-    """Tags as strings, and blocks of text with their containers, in page order."""
+def page_blocks(page: str) -> Iterator[Text]:
+    """Blocks of text with their containers, in page order."""
     stack: list[str] = []
     parts: list[str] = []
     at = 0
@@ -77,7 +75,6 @@ def page_tokens(page: str) -> Iterator[Text | str]:
             continue
         yield from block()
         closing = found["end"] or found["end2"]
-        yield f"<{'/' if closing else ''}{tag}>"
         if tag not in _CONTAINERS or tag in _VOID:
             continue
         if not closing:
@@ -92,65 +89,6 @@ def page_tokens(page: str) -> Iterator[Text | str]:
     yield from block()
 
 
-def fold(tokens: list) -> list:
-    """Neighbouring equal groups as one repeated group ``("+", group)``, shorter groups first."""
-    for size in range(1, LONGEST_GROUP + 1):
-        out, at = [], 0
-        while at < len(tokens):
-            group, end = tokens[at : at + size], at + size
-            while len(group) == size and tokens[end : end + size] == group:
-                end += size
-            if end > at + size:
-                out.append(group[0] if size == 1 and group[0][0] == "+" else ("+", tuple(group)))
-                at = end
-            else:
-                out.append(tokens[at])
-                at += 1
-        tokens = out
-    return tokens
-
-
-def _grouped(tokens: list, groups: set[tuple]) -> list:
-    """Single occurrences of groups that are repeated elsewhere, written as repeated too."""
-    for group in sorted(groups, key=len):
-        out, at = [], 0
-        while at < len(tokens):
-            if tuple(tokens[at : at + len(group)]) == group:
-                out.append(("+", group))
-                at += len(group)
-            else:
-                out.append(tokens[at])
-                at += 1
-        tokens = [k for k, _ in groupby(out)]
-    return tokens
-
-
-def generalise(wrapper: list, page: list) -> list:
-    """The wrapper extended to cover one more page of folded tokens."""
-    core = [t[1] if t[0] == "?" else t for t in wrapper]
-    groups = {t[1] for t in [*core, *page] if t[0] == "+"}
-    core, page = _grouped(core, groups), _grouped(page, groups)
-    optional = {t[1] for t in wrapper if t[0] == "?"}
-    out = []
-    for kind, a, b, c, d in SequenceMatcher(None, core, page, autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [("?", t) if t in optional else t for t in core[a:b]]
-        else:
-            out += [("?", t) for t in dict.fromkeys([*core[a:b], *page[c:d]])]
-    return out
-
-
-def slots(wrapper: list | tuple) -> Iterator[str]:
-    """The containers of all text slots of a wrapper, inside groups too."""
-    for token in wrapper:
-        if token[0] == "text":
-            yield token[1]
-        elif token[0] == "?":
-            yield from slots([token[1]])
-        elif token[0] == "+":
-            yield from slots(token[1])
-
-
 @lru_cache(1 << 14)
 def role(place: str) -> str:
     """``side``, ``main`` or ``other`` by the names of the containers around a text."""
@@ -165,29 +103,20 @@ def role(place: str) -> str:
     return found
 
 
-def infer(pages: list[str]) -> list[str]:
-    """The places of main text in pages of one host."""
-    wrapper: list = []
-    texts: dict[str, set[str]] = {}
-    for number, page in enumerate(pages):
-        tokens = list(page_tokens(page))
-        for place, found in groupby(sorted(t for t in tokens if isinstance(t, tuple)), key=lambda t: t[0]):
-            texts.setdefault(place, set()).add(" ".join(t for _, t in found))
-        folded = fold([("text", t[0]) if isinstance(t, tuple) else ("tag", t) for t in tokens])
-        wrapper = generalise(wrapper, folded) if number else folded
-    places = [p for p in dict.fromkeys(slots(wrapper)) if role(p) != "side"]
-    main = [p for p in places if role(p) == "main"]
-    return main or [p for p in places if len(texts[p]) > 1 or len(pages) < 3]
+def choose(blocks: list[Text]) -> str:
+    """The text of the article's blocks or, without an article, of those outside side parts."""
+    usual = [(role(place), text) for place, text in blocks]
+    return " ".join([t for r, t in usual if r == "main"] or [t for r, t in usual if r == "other"])
 
 
-def main_text(page: str, places: set[str]) -> str:
-    """The page's blocks at the given places; if it has none, those that stand outside side parts."""
-    blocks = [t for t in page_tokens(page) if isinstance(t, tuple)]
-    kept = [text for place, text in blocks if place in places]
-    if not kept:
-        usual = [(role(place), text) for place, text in blocks]
-        kept = [t for r, t in usual if r == "main"] or [t for r, t in usual if r == "other"]
-    return " ".join(kept)
+def _key(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str, fixed: set[int]) -> str:
+    """The page's main text without the host's ``fixed`` text; a page with nothing else keeps that."""
+    blocks = list(page_blocks(page))
+    return (choose([b for b in blocks if _key(*b) not in fixed]) if fixed else "") or choose(blocks)
 
 
 def host(url: Column) -> Column:
@@ -195,39 +124,49 @@ def host(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def wrappers(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """``(host, places)`` inferred from about ``sample_pages`` pages of each host, chosen by a hash of their URL."""
-    named = pages.select(host(F.col("url")).alias("host"), F.coalesce("url", F.lit("")).alias("url"), "html").where("html IS NOT NULL")
-    # Stored, its size is known, and the pages need not move for this join.
-    counts = stored(named.groupBy("host").agg(F.count("*").alias("count")).withColumnRenamed("host", "of"), "wrappers")
-    draw = F.pmod(F.xxhash64("url", F.length("html")), F.lit(1 << 30)) / (1 << 30)
-    chosen = named.join(counts, F.col("host") == F.col("of")).where(draw < F.lit(sample_pages) / F.col("count")).select("host", "url", "html")
-
-    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sorted({(u, h) for b in batches for u, h in zip(b.column("url").to_pylist(), b.column("html").to_pylist(), strict=True)})
-        places = infer([page for _, page in found])
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([places], pa.list_(pa.string()))], names=["host", "places"])
-
-    return chosen.groupBy("host").applyInArrow(run, "host string, places array<string>")
+def wrappers(pages: DataFrame) -> DataFrame:
+    """``(host, fixed)``: a hash of each host with fixed text, and the keys of that text in its slots.
 
+    Pages with the same main text count once, so that copies do not make an article fixed.
+    """
+    named = pages.select(host(F.col("url")).alias("host"), "html").where("host != '' AND html IS NOT NULL")
 
-def extract(pages: DataFrame, keep: list[str], sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for of, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                blocks = list(page_blocks(page))
+                places, same = {place: _key(place) for place, _ in blocks}, _key(choose(blocks))
+                rows += [(of, slot, None, same) for slot in places.values()]  # the slot itself
+                rows += [(of, places[b[0]], _key(*b), same) for b in set(blocks)]
+            columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(4)]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "slot", "text", "page"])
+
+    found = named.select(F.xxhash64("host").alias("host"), "html").mapInArrow(seen, "host long, slot long, text long, page long")
+    counts = found.groupBy("host", "slot", "text").agg(F.countDistinct("page").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    counts = stored(counts, "wrappers")
+    slots = counts.where("text IS NULL").select("host", "slot", F.col("n").alias("pages"))
+    fixed = counts.where("text IS NOT NULL").join(slots, ["host", "slot"]).where(F.col("n") >= FIXED_SHARE * F.col("pages"))
+    return fixed.groupBy("host").agg(F.collect_list("text").alias("fixed"))
+
+
+def extract(pages: DataFrame, keep: list[str]) -> DataFrame:
     """The ``keep`` columns of every page and its main ``text``; null pages give an empty text.
 
-    ``pages`` has ``url`` and ``html``.  Hosts of which no page was sampled, and pages
+    ``pages`` has ``url`` and ``html``.  Pages of hosts without fixed text, and pages
     without a URL, go by the names of their containers alone.
     """
-    known = stored(wrappers(pages, sample_pages), "wrappers").withColumnRenamed("host", "_host")
-    rows = pages.select(*dict.fromkeys([*keep, "url", "html"])).join(known, host(F.col("url")) == F.col("_host"), "left")
+    known = stored(wrappers(pages), "wrappers").select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed"))
+    rows = pages.select(*dict.fromkeys([*keep, "url", "html"])).join(known, F.xxhash64(host(F.col("url"))) == F.col("_host"), "left")
     schema = ", ".join([*(f"`{k}` {pages.schema[k].dataType.simpleString()}" for k in keep), "text string"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = batch.column("html").to_pylist(), batch.column("places").to_pylist()
-            texts = [main_text(page or "", set(places or ())) for page, places in zip(*columns, strict=True)]
+            columns = batch.column("html").to_pylist(), batch.column("_fixed").to_pylist()
+            texts = [main_text(page or "", set(fixed or ())) for page, fixed in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), pa.array(texts, pa.string())], names=[*keep, "text"])
 
-    return rows.select(*dict.fromkeys([*keep, "html", "places"])).mapInArrow(run, schema)
+    return rows.select(*dict.fromkeys([*keep, "html", "_fixed"])).mapInArrow(run, schema)
 
 
 def extracted_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,13 @@ def test_articles_without_their_surroundings(spark):
     assert extraction.extract(pages.limit(0), ["page_id"]).count() == 0
 
 
-def test_groups_that_repeat_become_one():
-    a, b = ("tag", "<li>"), ("text", "ul")
-    assert extraction.fold([a, b] * 5 + [a]) == [("+", (a, b)), a]
-    assert extraction.generalise([a, b], [a, ("tag", "<hr>"), b]) == [a, ("?", ("tag", "<hr>")), b]
+def test_rare_parts_stay_and_fixed_text_goes(spark):
+    """Of 600 pages three have a table; every page ends with the same notice, and one article is copied often."""
+    rows, expected = [], {}
+    for i in range(600):
+        text = "copied story" if i % 3 == 0 else f"story {i}"
+        extra = f"<table class=results><tr><td>cell {i}</td></tr></table>" if i % 200 == 1 else ""
+        rows.append((i, f"https://c.example/{i}", f"<body><article><p>{text}</p>{extra}<p>Write to our desk</p></article><p>visit {i}</p></body>"))
+        expected[i] = f"{text} cell {i}" if extra else text
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extraction.extract(pages, ["page_id"]).collect()} == expected
