@@ -9,12 +9,14 @@ Each page is matched against its host's wrapper: what the host repeats is droppe
 and of the text left the names of the containers choose the article where there is
 one, else everything outside menus, headers, footers, sidebars, adverts, forms,
 notices and comments.  Slots that only one page has are judged in the same way.
+Names of the whole page, or of a container that holds the article, exclude nothing.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -90,22 +92,59 @@ def page_blocks(page: str) -> Iterator[Text]:
 
 
 @lru_cache(1 << 14)
-def role(place: str) -> str:
-    """``side``, ``main`` or ``other`` by the names of the containers around a text."""
-    found = "other"
+def _kinds(place: str) -> tuple[str, ...]:
+    """``side``, ``main`` or ``other`` for each container around a text by its own names."""
+    found = []
     for element in place.split("/"):
         tag, *names = re.split(r"[^a-z]+", element)
+        if tag in ("html", "body"):  # their names describe the whole page
+            found.append("other")
         # An article's own header holds its headline.
-        if tag in _SIDE_TAGS or _SIDE_WORDS.intersection(names) or (tag == "header" and found != "main"):
-            return "side"
-        if tag in ("article", "main") or _MAIN_WORDS.intersection(names):
-            found = "main"
-    return found
+        elif tag in _SIDE_TAGS or _SIDE_WORDS.intersection(names) or (tag == "header" and "main" not in found):
+            found.append("side")
+        else:
+            found.append("main" if tag in ("article", "main") or _MAIN_WORDS.intersection(names) else "other")
+    return tuple(found)
+
+
+def role(place: str, around: str = "") -> str:
+    """``side``, ``main`` or ``other`` by the containers of a text; those ``around`` the article make nothing a side part."""
+    kinds = _kinds(place)
+    if "side" in kinds and around:
+        shared = 0
+        for a, b in zip(place.split("/"), around.split("/"), strict=False):
+            if a != b:
+                break
+            shared += 1
+        kinds = (*(k for k in kinds[:shared] if k != "side"), *kinds[shared:])
+    return "side" if "side" in kinds else "main" if "main" in kinds else "other"
+
+
+@lru_cache(1 << 14)
+def _outside(place: str) -> str:
+    """The containers down to the last side part if an article begins only inside it, else nothing."""
+    kinds = _kinds(place)
+    if "side" not in kinds:
+        return ""
+    last = len(kinds) - kinds[::-1].index("side")
+    return "/".join(place.split("/")[:last]) if "main" in kinds[last:] and "main" not in kinds[:last] else ""
+
+
+def around_article(blocks: list[Text]) -> str:
+    """The containers named like a side part that hold the article, by holding most of the text; usually none."""
+    sizes: Counter[str] = Counter()
+    for place, text in blocks:
+        outside = _outside(place)
+        if outside or role(place) != "side":
+            sizes[outside] += len(text)
+    most = max(sizes, key=sizes.__getitem__, default="")
+    return most if 2 * sizes[most] > sizes.total() else ""
 
 
 def choose(blocks: list[Text]) -> str:
     """The text of the article's blocks or, without an article, of those outside side parts."""
-    usual = [(role(place), text) for place, text in blocks]
+    around = around_article(blocks)
+    usual = [(role(place, around), text) for place, text in blocks]
     return " ".join([t for r, t in usual if r == "main"] or [t for r, t in usual if r == "other"])
 
 

@@ -48,3 +48,15 @@ def test_rare_parts_stay_and_fixed_text_goes(spark):
         expected[i] = f"{text} cell {i}" if extra else text
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in extraction.extract(pages, ["page_id"]).collect()} == expected
+
+
+def test_names_around_the_article_exclude_nothing():
+    side = "<div class=sidebar><article>teaser</article></div><nav>menu</nav>"
+    article = "<article><h1>Title</h1><p>a story of some length</p><div class=share>share it</div></article>"
+    for page in (
+        f"<html class=has-menu><body class='single right-sidebar'>{article}{side}</body></html>",
+        f"<body><div class='sidebar-layout'><div>{article}</div>{side}</div></body>",
+        f"<form id=page>{article}{side}</form>",
+    ):
+        assert extraction.main_text(page, set()) == "Title a story of some length"
+    assert extraction.main_text("<body class=post><div>words</div><aside>more</aside></body>", set()) == "words"
