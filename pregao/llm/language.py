@@ -27,6 +27,7 @@ from pregao.llm.samples import labelled_sample
 from pregao.llm.texts import documents, id_fold, reply, text_chunks
 
 SAMPLE_ROWS = 8_000
+LEAST_ROWS = 2_000  # of each language, so that rare ones are learned too
 SYMBOLS = 64
 UNKNOWN = "und"
 
@@ -179,5 +180,5 @@ def language_predictions(spark: SparkSession, data_dir: str, held_out: Column |
     """
     held_out = id_fold(3) == 1 if held_out is None else held_out
     docs = documents(spark, data_dir)
-    model = fit(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", ~held_out, sample_rows))
+    model = fit(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", ~held_out, sample_rows, LEAST_ROWS))
     return predict(docs, model, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

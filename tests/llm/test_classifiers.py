@@ -109,3 +109,12 @@ def test_unknown_languages(spark):
     assert [found[i][0] for i in (3, 4, 5, 7)] == ["en", "de", "ru", "en"] and found[6][0] != "und"
     nothing = language.fit(spark.createDataFrame([], "text string, label string"))
     assert {r["lang_pred"] for r in language.predict(docs, nothing, ["doc_id"]).collect()} == {"und"}
+
+
+def test_rare_languages_are_learned(spark, tmp_path):
+    """Ten of 5,000 made-up documents are in a language of their own."""
+    texts = {"en": "the dog and the cat are in house number {}", "ru": "собака и кошка дома {}"}
+    rows = [(i, texts[k].format(i), k) for i in range(5000) for k in ["ru" if i % 500 == 7 else "en"]]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = language.language_predictions(spark, str(tmp_path), sample_rows=50)
+    assert {r["doc_id"] for r in found.where("lang_pred = 'ru'").collect()} == {i for i, _, k in rows if k == "ru"}
