@@ -124,17 +124,20 @@ def relevance(ratios: tuple[float, ...]) -> Column:
 def fit(sample: DataFrame, corpus: DataFrame) -> RelevanceModel:
     """Compare the trusted rows of ``sample`` (``text, label``; label 1) with the whole corpus (``text``).
 
-    The bar is set on the sample's rows that pass the plain rules.  Without trusted
-    rows every ratio is zero and every text reaches the bar.
+    The ratios come from one half of the sample, by a hash of the text, and the bar from
+    the other, whose texts look as new to the ratios as those to be judged.  Texts that
+    fail the plain rules have no say in it.  Without trusted rows every ratio is zero and
+    every text reaches the bar.
     """
+    first = F.xxhash64("text", F.lit("half")) % 2 == 0
     sample = sample.persist()
-    target = _counts(sample.where("label = 1"))
+    target = _counts(sample.where("label = 1").where(first))
     if not target:
         return RelevanceModel((0.0,) * BUCKETS, 0.0)
     raw = _counts(corpus)
     n_target, n_raw = sum(target.values()) + BUCKETS, sum(raw.values()) + BUCKETS
     ratios = tuple(math.log((target.get(b, 0) + 1) / n_target) - math.log((raw.get(b, 0) + 1) / n_raw) for b in range(BUCKETS))
-    rated = measured(sample).where(~fails_rules()).select("label", F.floor(relevance(ratios) * _STEPS).alias("step"))
+    rated = measured(sample.where(~first)).where(~fails_rules()).select("label", F.floor(relevance(ratios) * _STEPS).alias("step"))
     steps = rated.groupBy("step").agg(*[F.count(F.when(F.col("label") == k, 1)).alias(f"n{k}") for k in (0, 1)]).orderBy("step").collect()
     sample.unpersist()
     return RelevanceModel(ratios, _best_cut([tuple(r) for r in steps]) / _STEPS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pregao.llm import relevance
 from pregao.llm.samples import labelled_sample
+from tests.conftest import data_root
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -33,16 +34,18 @@ def test_counts_match_plain_python(spark):
 
 
 def test_score_is_the_mean_log_ratio(spark):
-    """Two trusted texts of a corpus of three, scored by hand; all words are made up."""
-    rows = [("red blue", 1), ("red red green", 1), ("grey blue mud", 0)]
+    """A few texts of made-up words, scored by hand."""
+    rows = [(f"red {a} {b}", 1) for a in ("blue", "green", "mud") for b in ("grey", "red", "sky")] + [("grey blue mud", 0)]
     sample = spark.createDataFrame(rows, "text string, label int")
+    counted = [r["text"] for r in sample.where("label = 1 AND xxhash64(text, 'half') % 2 = 0").collect()]
+    assert 0 < len(counted) < 9
     model = relevance.fit(sample, sample)
 
     def counts(texts):
         words = [t.split() for t in texts]
         return Counter([*(w for ws in words for w in ws), *((a, b) for ws in words for a, b in zip(ws, ws[1:], strict=False))])
 
-    target, raw = counts([t for t, k in rows if k]), counts([t for t, _ in rows])
+    target, raw = counts(counted), counts([t for t, _ in rows])
     size = relevance.BUCKETS
 
     def ratio(x):
@@ -60,9 +63,10 @@ def test_the_bar_parts_both_kinds(steps, cut):
     assert relevance._best_cut(steps) == cut
 
 
-def test_verdicts_on_documents_without_known_labels(spark, mid_dir):
-    docs, labels = (spark.read.parquet(f"{mid_dir}/{name}.parquet") for name in ("documents", "labels"))
-    model = relevance.fit(labelled_sample(docs, labels, "quality", F.col("doc_id") % 2 == 0, 1000), docs)
+def test_verdicts_on_documents_without_known_labels(spark):
+    folder = data_root() / "sf0.1"  # ratios need some thousand documents
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = relevance.fit(labelled_sample(docs, labels, "quality", F.col("doc_id") % 2 == 0, 12_000), docs)
     found = relevance.rated(docs, model).where("doc_id % 2 = 1 AND NOT base_failed").join(labels, "doc_id")
     right = {r["quality"]: r["right"] for r in found.groupBy("quality").agg(F.avg((F.col("kept").cast("int") == F.col("quality")).cast("int")).alias("right")).collect() if r["quality"] is not None}
     assert right[1] > 0.97 and right[0] > 0.9
