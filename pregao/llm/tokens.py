@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from zlib import crc32
@@ -39,6 +39,7 @@ from pregao.plans.common import new_work_folder
 END_ID = 1
 BLOCK_IDS = 1 << 16
 CACHED_WORDS = 1 << 20
+FILE_TEXT_BYTES = 1 << 26  # of UTF-8 text, for each file on average
 _NO_ID = np.iinfo(np.int64).min
 _MARK = b"PACKEDID"
 _READ_IDS = 1 << 20
@@ -131,31 +132,37 @@ class PackedIds:
     starts: dict[int, int]
 
 
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[np.ndarray]]:
-    """Encode texts by a tokenizer that drops white space, each distinct word once.
+class Encoder:
+    """Encodes texts by a tokenizer's JSON; broadcast, it stays in each Python worker from task to task with all it has learned.
 
-    No rule of such a tokenizer looks across white space, so a text's ids are its words' ids in a row.
+    If the tokenizer drops white space, no rule of it looks across white space.  Then a
+    text's ids are its words' ids in a row, and each distinct word is encoded once.
     """
-    known: dict[bytes, bytes] = {}
 
-    def encode(texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        new = list({w for words in split for w in words}.difference(known))
-        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        out = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        return out
+    def __init__(self, source: str, by_word: bool) -> None:
+        self.source, self.by_word = source, by_word
+        self.tokenizer: Tokenizer | None = None
+        self.known: dict[bytes, bytes] = {}
 
-    return encode
+    def __getstate__(self) -> dict:
+        return {"source": self.source, "by_word": self.by_word, "tokenizer": None, "known": {}}
 
+    def _ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            self.tokenizer = Tokenizer.from_str(self.source)
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
 
-def _text_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[np.ndarray]]:
-    def encode(texts: list[bytes]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
-
-    return encode
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        if not self.by_word:
+            return self._ids(texts)
+        split = [text.split() for text in texts]
+        new = list({w for words in split for w in words}.difference(self.known))
+        self.known.update(zip(new, (ids.tobytes() for ids in self._ids(new)), strict=True))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        return out
 
 
 def drops_white_space(tokenizer: Tokenizer) -> bool:
@@ -179,14 +186,13 @@ def write_ids(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = E
     tokenizer = Tokenizer.from_str(text)
     largest = max(tokenizer.get_vocab_size() - 1, end_id)
     bits, narrow = largest.bit_length(), "<u2" if largest < 1 << 16 else "<u4"
-    by_word, shared = drops_white_space(tokenizer), spark.sparkContext.broadcast(text)
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, shared = full_uri(spark, folder), spark.sparkContext.broadcast(Encoder(text, drops_white_space(tokenizer)))
+    shards = shards or 1 + (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_TEXT_BYTES
     cuts = docs.select(F.percentile_approx("doc_id", [i / shards for i in range(1, shards)] or [0.5], 10_000)).first()[0] or []
     edges = np.unique(np.array(cuts, np.int64))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = (_word_encoder if by_word else _text_encoder)(Tokenizer.from_str(shared.value))
+        encode = shared.value
         for batch in batches:
             raw, ends = string_buffers(batch.column("text"))
             whole = memoryview(raw)
@@ -228,6 +234,12 @@ def write_ids(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = E
     return PackedIds(files, dict(zip([s for s, _ in sizes], accumulate((n for _, n in sizes), initial=0), strict=False)))
 
 
+def full_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its file system, as Spark resolves it; executors then never take it for a folder of their own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _file_system(folder: str) -> tuple[pafs.FileSystem, str]:
     if "://" not in folder and not folder.startswith("file:"):
         return pafs.LocalFileSystem(), folder
@@ -240,7 +252,7 @@ def read_ids(packed: PackedIds, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, ``ids_crc32`` covers its
     ids as little-endian unsigned 32-bit integers.
     """
-    starts = packed.starts
+    starts, folder = packed.starts, full_uri(packed.files.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _file_system(folder)
