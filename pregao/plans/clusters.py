@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pregao.functions.numeric import round_half_even
 from pregao.operators.clustering import (
     cluster_ellipses,
     cluster_members,
@@ -21,6 +22,7 @@ from pregao.operators.clustering import (
     cluster_quantiles,
     group_label,
     kmeans_clusters,
+    kmeans_for_each_count,
     mean_silhouette,
     ntile_labels,
     sampled_silhouette,
@@ -31,6 +33,9 @@ from pregao.operators.risk import return_correlation, risk_return
 from pregao.plans.common import DEFAULT_CLUSTERS, REPORT_END, REPORT_START, materialize, period_returns, symbol_names
 
 
+MOST_CLUSTERS = 10  # groups that the dashboard offers
+
+
 def _points(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     features = attach_symbol(
         risk_return(period_returns(spark, data_dir, start, end), ["symbol_id"]), symbol_names(spark, data_dir)
@@ -59,6 +64,22 @@ def cluster_assets_standardized(
     return cluster_assets(spark, data_dir, start, end, k, standardize=True)
 
 
+def choose_cluster_count(
+    spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END, most: int = MOST_CLUSTERS
+) -> DataFrame:
+    """Group the symbols with every count from 2 to ``most`` and mark the one with the best mean silhouette.
+
+    One row per count ``k`` and symbol: ``k, symbol, x, y, cluster, silhouette, best``.  Of
+    equal silhouettes (to 3 places) the smallest count is the best.
+    """
+    grouped = materialize(kmeans_for_each_count(_points(spark, data_dir, start, end), most))
+    n_points = grouped.where("k = 2").count()
+    means = silhouette_scores(grouped, n_points, ["k"]).groupBy("k").agg(round_half_even(F.avg("silhouette"), 3).alias("silhouette"))
+    means = materialize(means)  # one row for each count
+    best = means.agg(F.max_by("k", F.struct("silhouette", -F.col("k")))).first()[0]
+    return grouped.join(means, "k").select("k", "symbol", "x", "y", "cluster", "silhouette", (F.col("k") == F.lit(best)).alias("best"))
+
+
 def fixed_groups(spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END) -> DataFrame:
     """Deterministic grouping: volatility quartiles (``ntile(4)`` by volatility, symbol)."""
     return materialize(ntile_labels(_points(spark, data_dir, start, end)))

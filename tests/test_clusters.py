@@ -161,3 +161,52 @@ def test_group_silhouette(spark):
     pts = _hand_points(spark).withColumn("g", F.lit(1)).withColumn("k", F.lit(3))
     exact = silhouette_by_group(pts, ["g"], "k").collect()[0]
     assert (exact.n_clusters, exact.n_assets, exact.silhouette) == (3, 6, 0.672)
+
+
+def plain_silhouettes(xy, labels):
+    """Point by point, as defined."""
+    out = []
+    for i, own in enumerate(labels):
+        means = {c: np.mean([math.dist(xy[i], xy[j]) for j in range(len(xy)) if labels[j] == c and j != i] or [math.nan]) for c in set(labels)}
+        a, b = means.pop(own), min(means.values(), default=math.nan)
+        out.append(0.0 if math.isnan(a) or math.isnan(b) or max(a, b) == 0 else (b - a) / max(a, b))
+    return out
+
+
+def test_silhouettes_from_many_tiles(spark, monkeypatch):
+    """Sixty made-up points in blocks of about seven, with a single point and repeated positions."""
+    from pregao.operators import clustering
+
+    monkeypatch.setattr(clustering, "_SILHOUETTE_BLOCK", 7)
+    draw = np.random.default_rng(4)
+    xy = [*map(tuple, draw.normal(size=(57, 2)).tolist()), (9.0, 9.0), (0.5, 0.5), (0.5, 0.5)]
+    labels = [*draw.integers(0, 4, 57).tolist(), 9, 1, 1]
+    rows = [(f"S{i:02}", c, *p) for i, (p, c) in enumerate(zip(xy, labels, strict=True))]
+    points = spark.createDataFrame(rows, "symbol string, cluster int, x double, y double")
+    want = plain_silhouettes(xy, labels)
+    got = [r["silhouette"] for r in silhouette_scores(points).orderBy("symbol").collect()]
+    assert got == pytest.approx(want, abs=1e-12)
+    sample = sampled_silhouette(points, 20, 1).first()
+    chosen = points.orderBy(F.xxhash64(F.lit(1), "symbol"), "symbol").limit(20).collect()
+    assert sample["silhouette"] == pytest.approx(np.mean([want[int(r["symbol"][1:])] for r in chosen]))
+
+
+@pytest.mark.parametrize("folder", ["mid_dir", "odd_dir"])
+def test_every_cluster_count_is_fitted_and_the_best_marked(spark, request, folder):
+    rows = clusters.choose_cluster_count(spark, request.getfixturevalue(folder)).collect()
+    symbols = {r["symbol"] for r in rows}
+    assert {r["k"] for r in rows} == set(range(2, min(10, len(symbols)) + 1))
+    scores = {}
+    for k in {r["k"] for r in rows}:
+        own = sorted((r for r in rows if r["k"] == k), key=lambda r: r["symbol"])
+        assert len(own) == len(symbols) and len({(r["silhouette"], r["best"]) for r in own}) == 1
+        xy, labels = np.array([(r["x"], r["y"]) for r in own]), [r["cluster"] for r in own]
+        means = np.array([xy[np.array(labels) == c].mean(0) for c in range(max(labels) + 1)])
+        assert len(means) == min(k, len(set(map(tuple, xy.tolist()))))
+        away = np.linalg.norm(xy[:, None] - means[None], axis=-1)
+        assert (away[range(len(xy)), labels] <= away.min(1) + 1e-9).all()
+        assert means.tolist() == sorted(means.tolist())
+        scores[k] = own[0]["silhouette"]
+        assert scores[k] == pytest.approx(round(np.mean(plain_silhouettes(xy.tolist(), labels)), 3), abs=1e-9)
+    best = min(k for k in scores if scores[k] == max(scores.values())) if scores else None
+    assert {r["k"] for r in rows if r["best"]} == ({best} if rows else set())
