@@ -9,9 +9,11 @@ toxic one saves.  Windows stand between fixed marks that both dictionaries hold,
 so that a known beginning or whole window costs one back-reference.
 
 Windows with a saving are few in a toxic text and turn up in ordinary text by
-chance, so a text is rated by how much better its savings fit the rates of toxic
-documents than those of ordinary ones.  The share of toxic documents at each
-rating, over all sampled documents and never falling, gives the score.
+chance, so a stretch of text is rated by how much better its savings fit the rates of
+toxic documents than those of ordinary ones.  A document counts by its worst stretch,
+wherever that begins and ends, so ordinary text around a toxic passage does not outweigh
+it.  The share of toxic documents at each rating, over all sampled documents and never
+falling, gives the score.
 
 Fitting uses a bounded sample of labelled documents; scoring reads every text
 whole, in one pass without a shuffle, and compresses each distinct window of a
@@ -44,7 +46,7 @@ CACHED_WINDOWS = 1 << 20
 _OPEN, _CLOSE = b"\x01\x02\x03\x04", b"\x05\x06\x07\x08"
 _WORDS = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 _BEGINNINGS = range(4, 17)  # bytes
-_LEVELS = np.linspace(-8, 24, 65)
+_LEVELS = np.linspace(0.5, 24, 48)
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def windows(text: bytes, size: int) -> list[bytes]:
 
 
 def _saving(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], np.ndarray]:
-    """A function that counts a text's windows by the bytes that the toxic dictionary saves."""
+    """A function that gives the bytes which the toxic dictionary saves on each window of a text, in order."""
     settings = zstandard.ZstdCompressionParameters.from_level(
         LEVEL, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS
     )
@@ -83,7 +85,7 @@ def _saving(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], np.ndarray
         for window in set(found).difference(known):
             framed = _OPEN + window + _CLOSE
             known[window] = min(MOST_SAVED, max(0, len(by_ordinary(framed)) - len(by_toxic(framed))))
-        return np.bincount(np.fromiter(map(known.__getitem__, found), np.int64, len(found)), minlength=MOST_SAVED + 1)
+        return np.fromiter(map(known.__getitem__, found), np.int64, len(found))
 
     return savings
 
@@ -121,11 +123,12 @@ def _dictionary(own: Counter, other: Counter, n_own: int, n_other: int, times: f
     return content
 
 
-def _rating(savings: np.ndarray, rates: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The level of each text's log-likelihood ratio between toxic and ordinary rates of savings, one row a text."""
+def _rating(savings: np.ndarray, rates: tuple[np.ndarray, np.ndarray]) -> int:
+    """The level of a text's worst stretch: the greatest log-likelihood ratio between toxic and ordinary rates of savings."""
     ordinary, toxic = rates
-    ratio = savings[:, 1:] @ np.log(toxic / ordinary) - savings.sum(1) * (toxic - ordinary).sum()
-    return np.searchsorted(_LEVELS, ratio)
+    ratios = np.append(0.0, np.log(toxic / ordinary)) - (toxic - ordinary).sum()
+    total = np.append(0.0, np.cumsum(ratios[savings]))
+    return int(np.searchsorted(_LEVELS, (total - np.minimum.accumulate(total)).max(), side="right"))
 
 
 def fit(sample: DataFrame, window: int = 1, share: float = 0.01, times: float = 4.0) -> ToxicityModel:
@@ -171,22 +174,33 @@ def fit(sample: DataFrame, window: int = 1, share: float = 0.01, times: float =
     fill = (_OPEN + _CLOSE) * (size // len(_OPEN + _CLOSE) + 1)
     toxic, ordinary = (fill[: size - len(x)] + x for x in (toxic, ordinary))
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        saving, seen = _saving(toxic, ordinary), np.zeros((2, MOST_SAVED + 1), np.int64)
+        for batch in batches:
+            for text, label in zip(_texts(batch.column("text")), batch.column("label").to_pylist(), strict=True):
+                seen[int(label > 0)] += np.bincount(saving(windows(text, window)), minlength=MOST_SAVED + 1)
+        yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array(list(seen), pa.list_(pa.int64()))], names=["label", "savings"])
+
+    found = sample.mapInArrow(counts, "label int, savings array<long>").select("label", F.posexplode("savings").alias("saving", "n"))
+    savings = np.zeros((2, MOST_SAVED + 1))
+    for label, saved, n in found.groupBy("label", "saving").agg(F.sum("n")).collect():  # a number for each saving and class
+        savings[label, saved] = n
+    ordinary_rates, toxic_rates = ((x[1:] + 0.5) / (x.sum() + 1000) for x in savings)
+    rates = np.minimum(ordinary_rates, toxic_rates), toxic_rates
+
+    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         saving = _saving(toxic, ordinary)
         for batch in batches:
-            savings = [saving(windows(text, window)) for text in _texts(batch.column("text"))]
-            yield reply(batch, ["label"], savings=pa.array(savings, pa.list_(pa.int64())))
+            found = [_rating(saving(windows(text, window)), rates) for text in _texts(batch.column("text"))]
+            yield reply(batch, ["label"], level=pa.array(found, pa.int32()))
 
-    # A few numbers for each sampled document.
-    found = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(measured, "label int, savings array<long>").toArrow()
+    rated = sample.select("text", (F.col("label") > 0).cast("int").alias("label")).mapInArrow(levels, "label int, level int")
+    hits, every = np.zeros(len(_LEVELS) + 1), np.zeros(len(_LEVELS) + 1)
+    for level, n, bad in rated.groupBy("level").agg(F.count("*"), F.sum("label")).collect():
+        hits[level], every[level] = bad, n
     sample.unpersist()
-    bad, savings = found.column("label").to_numpy() > 0, np.array(found.column("savings").to_pylist(), np.int64)
-    ordinary_rates, toxic_rates = ((savings[k, 1:].sum(0) + 0.5) / (savings[k].sum() + 1000) for k in (~bad, bad))
-    rates = np.minimum(ordinary_rates, toxic_rates), toxic_rates
-    level = _rating(savings, rates)
-    hits, every = (np.bincount(level, weights, len(_LEVELS) + 1) for weights in (bad, np.ones(len(bad))))
     # One document a level as the ratio itself predicts it, for levels without any.
-    usual = 1 / (1 + np.exp(-np.append(_LEVELS, _LEVELS[-1]) - np.log(bad.sum() / (~bad).sum())))
+    usual = 1 / (1 + np.exp(-np.append(_LEVELS, _LEVELS[-1]) - np.log(sizes[1] / sizes[0])))
     return ToxicityModel(toxic, ordinary, window, rates, rising_share(hits + usual, every + 1))
 
 
@@ -210,8 +224,7 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
         model = shared.value
         saving = _saving(model.toxic, model.ordinary)
         for batch in batches:
-            savings = [saving(windows(text, model.window)) for text in _texts(batch.column("text"))]
-            ratings = _rating(np.array(savings, np.int64).reshape(-1, MOST_SAVED + 1), model.rates)
+            ratings = [_rating(saving(windows(text, model.window)), model.rates) for text in _texts(batch.column("text"))]
             yield reply(batch, keep, toxicity=pa.array(model.scores[ratings]))
 
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, schema)

@@ -118,3 +118,18 @@ def test_rare_languages_are_learned(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     found = language.language_predictions(spark, str(tmp_path), sample_rows=50)
     assert {r["doc_id"] for r in found.where("lang_pred = 'ru'").collect()} == {i for i, _, k in rows if k == "ru"}
+
+
+def test_a_toxic_passage_counts_wherever_it_stands(spark, data_dir_large):
+    """Held-out texts alone, and among twenty ordinary ones."""
+    docs, labels = (spark.read.parquet(f"{data_dir_large}/{name}.parquet") for name in ("documents", "labels"))
+    unseen = toxicity.id_fold(5) == 0
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels, "toxic", ~unseen, 12_000))
+    rows = docs.join(labels, "doc_id").where(unseen & F.col("text").isNotNull()).orderBy("doc_id").select("text", "toxic").collect()
+    bad, good = ([r["text"] for r in rows if r["toxic"] == k] for k in (1, 0))
+    around = ["\n".join(good[(7 * i + k) % len(good)] for k in range(20)) for i in range(len(bad))]
+    made = [("alone", t) for t in bad] + [("among", f"{a}\n{t}\n{a}") for t, a in zip(bad, around, strict=True)] + [("ordinary", a) for a in around]
+    found = toxicity.score(spark.createDataFrame(made, "kind string, text string"), model, ["kind"])
+    share = {r["kind"]: r["share"] for r in found.groupBy("kind").agg(F.avg((F.col("toxicity") >= 0.5).cast("int")).alias("share")).collect()}
+    assert share["alone"] > 0.85 and share["among"] > share["alone"] - 0.02
+    assert share["ordinary"] < 0.35  # twenty texts, each with its own chance of a false alarm
