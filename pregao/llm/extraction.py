@@ -30,12 +30,13 @@ from pregao.llm.texts import stored, table
 LEAST_PAGES = 5  # different pages that must have a slot before text can count as fixed there
 FIXED_SHARE = 0.9  # of the pages with a slot; a few pages of another kind do not hide a notice
 
+# Outside quotes a tag ends at the next "<" at the latest, so broken markup is read once only.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)[^>]*>",
+    r"|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|title)\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<[!?][^<>]*>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<more>(?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/<>]*+)[^<>]*>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -52,6 +53,10 @@ _SIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "adsense", "ba
                "navigation", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "header", "masthead", "cookie", "cookies", "consent",
                "notice", "notices", "newsletter", "subscribe", "popup", "modal", "comment", "comments", "disqus", "replies", "share",
                "sharing", "social", "related", "widget", "widgets", "pagination", "toolbar", "search", "login", "complementary", "contentinfo"}
+# Of these, names such as "social-policy" or "search-results-2026" speak of a subject, unless they go on like the second list.
+_LOOSE_WORDS = {"banner", "notice", "notices", "promo", "related", "search", "share", "sharing", "social", "menu", "login", "subscribe"}
+_LAYOUT_WORDS = {"area", "bar", "block", "box", "buttons", "container", "form", "icons", "inner", "items", "links", "list", "section", "widget", "wrap", "wrapper"}
+_NEGATIONS = {"has", "hide", "no", "not", "with", "without"}
 _MAIN_WORDS = {"article", "main", "content", "post", "entry", "story"}
 
 Text = tuple[str, str]  # the containers around a block, and its text
@@ -77,9 +82,14 @@ def page_blocks(page: str) -> Iterator[Text]:
             continue
         yield from block()
         closing = found["end"] or found["end2"]
-        if tag not in _CONTAINERS or tag in _VOID:
+        if tag in _VOID:
             continue
         if not closing:
+            # The end tags of paragraphs and list items may be missing.
+            while stack and (open_tag := stack[-1].split(" ", 1)[0]) in ("p", "li") and (open_tag == tag or open_tag == "p"):
+                stack.pop()
+            if tag not in _CONTAINERS and not _is_side(found["more"] or ""):
+                continue
             said = [(k.lower(), a or b or c) for k, a, b, c in _ATTRIBUTE.findall(found["more"] or "")]
             stack.append(" ".join([tag, *(re.sub(r"\d+", "0", v.lower()) for _, v in sorted(said))]).replace("/", " "))
         else:
@@ -91,19 +101,36 @@ def page_blocks(page: str) -> Iterator[Text]:
     yield from block()
 
 
+def _side_name(name: str) -> bool:
+    """Whether a class name such as ``left-sidebar`` or ``ad0`` is that of a side part."""
+    parts = [p for p in re.split(r"[^a-z]+", name) if p]
+    if not parts or parts[0] in _NEGATIONS or (parts[-1] == "header" and _MAIN_WORDS.intersection(parts)):
+        return False  # "no-sidebar" has none, and an "entry-header" is the article's own
+    for i, part in enumerate(parts):
+        if part in _SIDE_WORDS and (part not in _LOOSE_WORDS or i == len(parts) - 1 or parts[i + 1] in _LAYOUT_WORDS):
+            return True
+    return False
+
+
+@lru_cache(1 << 14)
+def _is_side(attributes: str) -> bool:
+    return any(_side_name(name) for _, a, b, c in _ATTRIBUTE.findall(attributes) for name in (a or b or c).lower().split())
+
+
 @lru_cache(1 << 14)
 def _kinds(place: str) -> tuple[str, ...]:
     """``side``, ``main`` or ``other`` for each container around a text by its own names."""
     found = []
     for element in place.split("/"):
-        tag, *names = re.split(r"[^a-z]+", element)
+        tag, *names = element.split() or [""]
+        words = {w for n in names for w in re.split(r"[^a-z]+", n)}
         if tag in ("html", "body"):  # their names describe the whole page
             found.append("other")
         # An article's own header holds its headline.
-        elif tag in _SIDE_TAGS or _SIDE_WORDS.intersection(names) or (tag == "header" and "main" not in found):
+        elif tag in _SIDE_TAGS or any(map(_side_name, names)) or (tag == "header" and "main" not in found and not _MAIN_WORDS & words):
             found.append("side")
         else:
-            found.append("main" if tag in ("article", "main") or _MAIN_WORDS.intersection(names) else "other")
+            found.append("main" if tag in ("article", "main") or _MAIN_WORDS & words else "other")
     return tuple(found)
 
 

@@ -60,3 +60,25 @@ def test_names_around_the_article_exclude_nothing():
     ):
         assert extraction.main_text(page, set()) == "Title a story of some length"
     assert extraction.main_text("<body class=post><div>words</div><aside>more</aside></body>", set()) == "words"
+
+
+def test_names_count_for_what_they_say():
+    cases = {
+        "<body><div class='content no-sidebar'><p>Text.</p></div></body>": "Text.",
+        "<main><div class='social-policy'><p>Text.</p></div></main>": "Text.",
+        "<header class=site-header>Site</header><header class='entry-header'><h1>Title</h1></header><div class='entry-content'><p>Text.</p></div>": "Title Text.",
+        "<article><p>Start.</p><p class='advert'>Buy</p><p>End.</p><ul><li>one</li><li class=comment>Nice<li>two</ul></article>": "Start. End. one two",
+        "<article><p class=ad>Buy<p>Text.</article><div class='left-sidebar'>x</div>": "Text.",
+    }
+    for page, text in cases.items():
+        assert extraction.main_text(page, set()) == text
+
+
+def test_broken_markup_is_read_once():
+    """A megabyte of tags that never end takes well under a second each."""
+    from time import perf_counter
+
+    start = perf_counter()
+    for junk in ("<a ", "<script ", "<!", "<a '", '</a "x'):
+        list(extraction.page_blocks(junk * (1_000_000 // len(junk))))
+    assert perf_counter() - start < 10
