@@ -122,13 +122,13 @@ def _cross_sums(returns: DataFrame, groups: list[str]) -> DataFrame:
     return partial.groupBy(*groups, "symbol_a", "symbol_b").agg(F.sum("sxy").alias("sxy"))
 
 
-def return_correlation(returns: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def return_correlation(returns: DataFrame, groups: Sequence[str] = (), digits: int | None = 3) -> DataFrame:
     """Pearson correlation on the zero-filled grid for every ordered symbol pair.
 
     ``returns``: ``groups``, ``symbol``, ``ts`` and non-null ``r``.  ``T`` is the
     number of distinct times with a return in the group.  A constant column
     (all values equal, zeros included) gives null, on the diagonal too.
-    Rounded half to even to 3 places.
+    Rounded half to even to ``digits`` places, with None not at all.
     """
     returns, groups, visible = _grouped(returns, groups)
     r = F.col("r")
@@ -185,7 +185,8 @@ def return_correlation(returns: DataFrame, groups: Sequence[str] = ()) -> DataFr
     cov = F.coalesce(F.col("sxy"), F.lit(0.0)) - F.col("sx_a") * F.col("sx_b") / F.col("t")
     denom = F.sqrt(F.col("var_a") * F.col("var_b"))
     defined = ~F.col("const_a") & ~F.col("const_b") & (F.col("var_a") > 0) & (F.col("var_b") > 0)
-    corr = F.when(defined, round_half_even(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / denom)), 3))
+    exact = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / denom))
+    corr = F.when(defined, exact if digits is None else round_half_even(exact, digits))
     return full.select(*visible, "symbol_a", "symbol_b", corr.alias("corr"))
 
 
