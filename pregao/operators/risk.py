@@ -8,10 +8,11 @@ nothing to sums, so with ``T`` grid times::
     corr = (Sxy - Sx Sy / T) / sqrt((Sxx - Sx^2 / T) (Syy - Sy^2 / T))
 
 Only the cross sums ``Sxy`` need pairs of symbols.  They are computed per
-``(group, month)``: one call receives that month's returns, builds the dense
-time-by-symbol block and multiplies it with itself (a Gramian), emitting only
-non-zero cells; the monthly cells are then summed per pair.  No per-time pair
-rows are produced, and a month's block is bounded by the calendar.
+``(group, month)``, or per day if there is only one group: one call receives
+that span's returns, builds the dense time-by-symbol block and multiplies it
+with itself (a Gramian), emitting only non-zero cells; these are then summed
+per pair.  No per-time pair rows are produced, and a block is bounded by the
+calendar.
 """
 
 from __future__ import annotations
@@ -84,8 +85,8 @@ def returns_grid(returns: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _cross_sums(returns: DataFrame, groups: list[str]) -> DataFrame:
-    """``Sxy`` for every co-occurring unordered pair (symbol_a <= symbol_b)."""
+def _cross_sums(returns: DataFrame, groups: list[str], span: str) -> DataFrame:
+    """``Sxy`` for every co-occurring unordered pair (symbol_a <= symbol_b), added up over each ``span`` first."""
     key_fields = [f for f in returns.schema.fields if f.name in groups]
     schema = T.StructType(
         [
@@ -115,7 +116,7 @@ def _cross_sums(returns: DataFrame, groups: list[str]) -> DataFrame:
             out.insert(0, g, pdf[g].iloc[0])
         return out[[*group_names, "symbol_a", "symbol_b", "sxy"]]
 
-    chunked = returns.select(*groups, "symbol", "ts", "r").withColumn("_chunk", F.date_trunc("month", "ts"))
+    chunked = returns.select(*groups, "symbol", "ts", "r").withColumn("_chunk", F.date_trunc(span, "ts"))
     partial = chunked.groupBy(*groups, "_chunk").applyInPandas(
         lambda pdf: gramian(pdf.drop(columns=["_chunk"])), schema
     )
@@ -157,7 +158,7 @@ def return_correlation(returns: DataFrame, groups: Sequence[str] = (), digits: i
         *groups, F.col("symbol").alias("symbol_a"), F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_idx")
     ).join(index.select(*groups, "_idx", F.col("symbol").alias("symbol_b")), [*groups, "_idx"])
 
-    sums = _cross_sums(returns, groups)
+    sums = _cross_sums(returns, groups, "month" if visible else "day")
     lo = F.least("symbol_a", "symbol_b")
     hi = F.greatest("symbol_a", "symbol_b")
     pairs = pairs.withColumn("_lo", lo).withColumn("_hi", hi)
