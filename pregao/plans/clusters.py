@@ -9,6 +9,7 @@ exactly; ``cluster_assets`` and ``cluster_report`` use k-means.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,15 +133,20 @@ class ClusterReport:
 
 
 def cluster_report(
-    spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END, k: int = DEFAULT_CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
+    k: int = DEFAULT_CLUSTERS,
+    symbols: Iterable[str] | None = None,
 ) -> ClusterReport:
-    """K-means points, a metrics row and the return correlation for one period.
+    """K-means points, a metrics row and the return correlation for one period, of all symbols or of those listed.
 
     The period's returns are materialised once and feed both the features
     (then clustering) and the correlation.
     """
     returns = materialize(
-        attach_symbol(period_returns(spark, data_dir, start, end), symbol_names(spark, data_dir)).where(
+        attach_symbol(period_returns(spark, data_dir, start, end, symbols), symbol_names(spark, data_dir)).where(
             F.col("log_return").isNotNull()
         )
     )

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pregao.operators.indicators import log_returns
-from pregao.operators.prices import filter_period
+from pregao.operators.prices import filter_period, filter_symbols
 from pregao.sources.tables import read_bars, read_symbols
 
 # Reporting month used when a job is run without a period.
@@ -27,9 +28,15 @@ def symbol_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_symbols(spark, data_dir).select("symbol_id", "symbol")
 
 
-def period_returns(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
+def period_prices(spark: SparkSession, data_dir: str, start: str, end: str, symbols: Iterable[str] | None = None) -> DataFrame:
+    """``(symbol_id, ts, close)`` of the period, of all stored symbols or of those listed."""
+    prices = filter_period(bar_prices(spark, data_dir), start, end)
+    return filter_symbols(prices, symbol_names(spark, data_dir), symbols)
+
+
+def period_returns(spark: SparkSession, data_dir: str, start: str, end: str, symbols: Iterable[str] | None = None) -> DataFrame:
     """Log returns between consecutive bars inside the period, keyed by ``symbol_id``."""
-    return log_returns(filter_period(bar_prices(spark, data_dir), start, end), ["symbol_id"])
+    return log_returns(period_prices(spark, data_dir, start, end, symbols), ["symbol_id"])
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -8,6 +8,7 @@ month; indicator windows default to 20 bars.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from pregao.plans.common import (
     REPORT_END,
     REPORT_START,
     bar_prices,
+    period_prices,
     period_returns,
     symbol_names,
 )
@@ -118,10 +120,15 @@ def session_bars(spark: SparkSession, data_dir: str, skip_auction: bool = True)
 
 
 def series_features(
-    spark: SparkSession, data_dir: str, start: str = REPORT_START, end: str = REPORT_END, n: int = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    start: str = REPORT_START,
+    end: str = REPORT_END,
+    n: int = DEFAULT_WINDOW,
+    symbols: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Indicator series over the period's bars only, after the warm-up rows are dropped."""
-    prices = filter_period(bar_prices(spark, data_dir), start, end)
+    """Indicator series over the period's bars only, after the warm-up rows are dropped; ``symbols`` limits them to some."""
+    prices = period_prices(spark, data_dir, start, end, symbols)
     frame = indicator_frame(prices, ["symbol_id"], n)
     kept = drop_warmup(frame, [f"ma_{n}", f"volatility_{n}"])
     return attach_symbol(kept, symbol_names(spark, data_dir)).select(
