@@ -53,3 +53,9 @@ def test_variable_windows_match_fixed(spark, odd_dir, block):
                     ours == "volatility" and w[theirs] is not None and math.isclose(row[ours], w[theirs], rel_tol=1e-6)
                 ), (g, sid, ts, ours, row[ours], w[theirs])
         assert len([k for k in got if k[0] == g]) == len(want)
+
+
+def test_variable_windows_move_each_price_once(spark, odd_dir, capsys):
+    prices = bar_prices(spark, odd_dir).withColumn("n", F.lit(20))
+    variable_window_indicators(prices, ["symbol_id"], "n").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
