@@ -198,6 +198,24 @@ def log_returns(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _window_deviation(values: np.ndarray, n: int) -> np.ndarray:
+    """Sample standard deviation of the last ``n`` values; NaN where one is missing.
+
+    Each window is added up by itself, so a result is the same wherever a block begins.
+    """
+    out = np.full(len(values), np.nan)
+    full = len(values) - n + 1
+    if full > 0:
+        mean, squares = np.zeros(full), np.zeros(full)
+        for i in range(n):
+            mean += values[i : i + full]
+        mean /= n
+        for i in range(n):
+            squares += (values[i : i + full] - mean) ** 2
+        out[n - 1 :] = np.sqrt(squares / (n - 1))
+    return out
+
+
 def _next_indicators(units: np.ndarray, n: int, before: np.ndarray, average: float | None, scale: float) -> tuple[np.ndarray, ...]:
     """Log return, SMA, EMA and volatility of a series' next closes, given the last ``n`` closes and the EMA before them.
 
@@ -206,17 +224,16 @@ def _next_indicators(units: np.ndarray, n: int, before: np.ndarray, average: flo
     both = np.concatenate([before, units])
     new = slice(len(before), None)
     closes = both / scale
-    returns = np.full(len(both), np.nan)
     traded = (both[1:] != 0) & (both[:-1] != 0)
-    np.log(np.divide(closes[1:], closes[:-1], out=np.ones(len(both) - 1), where=traded), out=returns[1:], where=traded)
+    ratios = np.divide(closes[1:], closes[:-1], out=np.ones(len(both) - 1), where=traded)
+    returns = np.append(np.nan, np.where(traded, np.log(ratios), np.nan))
     mean = np.full(len(both), np.nan)
     if len(both) >= n:
         total = np.append(0, np.cumsum(both))
         mean[n - 1 :] = np.rint((total[n:] - total[:-n]) * (100.0 / scale) / n) / 100.0 + 0.0
     seeded = closes[new] if average is None else np.append(average, closes[new])
     ema = pd.Series(seeded).ewm(span=n, adjust=False).mean().to_numpy()[-len(units) :]
-    volatility = pd.Series(returns).rolling(n).std().to_numpy()
-    return returns[new], mean[new], ema, volatility[new]
+    return returns[new], mean[new], ema, _window_deviation(returns, n)[new]
 
 
 def _starts(columns: Sequence[pa.Array]) -> np.ndarray:

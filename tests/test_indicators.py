@@ -59,3 +59,9 @@ def test_variable_windows_move_each_price_once(spark, odd_dir, capsys):
     prices = bar_prices(spark, odd_dir).withColumn("n", F.lit(20))
     variable_window_indicators(prices, ["symbol_id"], "n").explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_variable_windows_do_not_depend_on_blocks(spark, odd_dir):
+    prices = bar_prices(spark, odd_dir).withColumn("n", F.lit(20))
+    whole, cut = (variable_window_indicators(prices, ["symbol_id"], "n", block_rows=b) for b in (None, 33))
+    assert whole.count() == prices.count() and whole.exceptAll(cut).count() == 0
