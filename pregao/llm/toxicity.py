@@ -1,11 +1,11 @@
 """Toxic text: which of two zstandard dictionaries compresses its windows better.
 
 One dictionary is built from toxic text, one from ordinary text.  Each holds
-the beginnings of windows that are typical of its class: used by clearly more of
-the class's documents than chance allows, and several times as often as in the
-other class.  A text is cut into windows of a few words (one by default) and every
+the windows that are typical of its class, and beginnings that only other windows share:
+used by clearly more of the class's documents than chance allows, and several times as
+often as in the other class.  A text is cut into windows of a few words (one by default) and every
 window is compressed with both dictionaries; what counts is how many bytes the
-toxic one saves.  Windows stand between fixed marks that both dictionaries hold,
+toxic one saves, and whether that is all of the window.  Windows stand between fixed marks that both dictionaries hold,
 so that a known beginning or whole window costs one back-reference.
 
 Windows with a saving are few in a toxic text and turn up in ordinary text by
@@ -38,8 +38,11 @@ from pregao.llm.texts import LOWER_TABLE, documents, id_fold, neutral_names, rep
 
 SAMPLE_ROWS = 12_000
 DICTIONARY_BYTES = 4096
-LEVEL = 3  # higher levels pass over the short matches that count here
+LEVEL = 3
+# The longest match counts: faster strategies look at one place only, where words that begin alike hide each other.
+MATCHING = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "search_log": 10, "target_length": 64}
 MOST_SAVED = 12  # larger savings count as this many bytes
+SAVINGS = 2 * MOST_SAVED  # those on all of a window are told apart from those on its beginning
 LEAST_EVIDENCE = 12.0  # log-likelihood by which a beginning's use in a class must exceed the other class's rate
 CACHED_WINDOWS = 1 << 20
 
@@ -67,9 +70,12 @@ def windows(text: bytes, size: int) -> list[bytes]:
 
 
 def _saving(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], np.ndarray]:
-    """A function that gives the bytes which the toxic dictionary saves on each window of a text, in order."""
+    """A function that gives the bytes which the toxic dictionary saves on each window of a text, in order.
+
+    ``MOST_SAVED`` is added where next to nothing is left of the window.
+    """
     settings = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS
+        LEVEL, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS, **MATCHING
     )
 
     def compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -84,7 +90,8 @@ def _saving(toxic: bytes, ordinary: bytes) -> Callable[[list[bytes]], np.ndarray
             known.clear()
         for window in set(found).difference(known):
             framed = _OPEN + window + _CLOSE
-            known[window] = min(MOST_SAVED, max(0, len(by_ordinary(framed)) - len(by_toxic(framed))))
+            saved = min(MOST_SAVED, max(0, len(by_ordinary(framed)) - len(by_toxic(framed))))
+            known[window] = saved + MOST_SAVED if 0 < saved >= len(window) - 1 else saved
         return np.fromiter(map(known.__getitem__, found), np.int64, len(found))
 
     return savings
@@ -103,7 +110,7 @@ def _texts(column: pa.Array) -> Iterator[bytes]:
 
 
 def _dictionary(own: Counter, other: Counter, n_own: int, n_other: int, times: float) -> bytes:
-    """Beginnings typical of a class, the most telling ones last, where references are cheapest."""
+    """Whole windows typical of a class, then beginnings of others, the most telling ones last, where references are cheapest."""
     telling = {}
     for piece, n in own.items():
         usual = (other[piece] + 0.5) / (n_other + 1)
@@ -111,8 +118,8 @@ def _dictionary(own: Counter, other: Counter, n_own: int, n_other: int, times: f
         if n >= times * chance and n * np.log(n / chance) - (n - chance) >= LEAST_EVIDENCE:
             telling[piece] = n / n_own - usual
     content, taken, covered = b"", set(), set()
-    for piece in sorted(telling, key=lambda w: (-telling[w], -len(w), w)):
-        # Of beginnings that continue each other, only the most telling is held.
+    for piece in sorted(telling, key=lambda w: (not w.endswith(_CLOSE), -telling[w], -len(w), w)):
+        # A beginning of a window that is held, or of a more telling beginning, would add nothing.
         if piece in covered or taken.intersection(_beginnings(piece)):
             continue
         if len(content) + len(_OPEN + piece) > DICTIONARY_BYTES:
@@ -141,7 +148,7 @@ def fit(sample: DataFrame, window: int = 1, share: float = 0.01, times: float =
     sample = sample.persist()
     sizes = {int(r["label"] > 0): r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:
-        return ToxicityModel(_OPEN + _CLOSE, _OPEN + _CLOSE, window, (np.ones(MOST_SAVED),) * 2, np.full(len(_LEVELS) + 1, float(1 in sizes)))
+        return ToxicityModel(_OPEN + _CLOSE, _OPEN + _CLOSE, window, (np.ones(SAVINGS),) * 2, np.full(len(_LEVELS) + 1, float(1 in sizes)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> pa.RecordBatch:
@@ -175,14 +182,14 @@ def fit(sample: DataFrame, window: int = 1, share: float = 0.01, times: float =
     toxic, ordinary = (fill[: size - len(x)] + x for x in (toxic, ordinary))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        saving, seen = _saving(toxic, ordinary), np.zeros((2, MOST_SAVED + 1), np.int64)
+        saving, seen = _saving(toxic, ordinary), np.zeros((2, SAVINGS + 1), np.int64)
         for batch in batches:
             for text, label in zip(_texts(batch.column("text")), batch.column("label").to_pylist(), strict=True):
-                seen[int(label > 0)] += np.bincount(saving(windows(text, window)), minlength=MOST_SAVED + 1)
+                seen[int(label > 0)] += np.bincount(saving(windows(text, window)), minlength=SAVINGS + 1)
         yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array(list(seen), pa.list_(pa.int64()))], names=["label", "savings"])
 
     found = sample.mapInArrow(counts, "label int, savings array<long>").select("label", F.posexplode("savings").alias("saving", "n"))
-    savings = np.zeros((2, MOST_SAVED + 1))
+    savings = np.zeros((2, SAVINGS + 1))
     for label, saved, n in found.groupBy("label", "saving").agg(F.sum("n")).collect():  # a number for each saving and class
         savings[label, saved] = n
     ordinary_rates, toxic_rates = ((x[1:] + 0.5) / (x.sum() + 1000) for x in savings)

@@ -133,3 +133,22 @@ def test_a_toxic_passage_counts_wherever_it_stands(spark, data_dir_large):
     share = {r["kind"]: r["share"] for r in found.groupBy("kind").agg(F.avg((F.col("toxicity") >= 0.5).cast("int")).alias("share")).collect()}
     assert share["alone"] > 0.85 and share["among"] > share["alone"] - 0.02
     assert share["ordinary"] < 0.35  # twenty texts, each with its own chance of a false alarm
+
+
+def test_toxic_words_that_begin_alike_are_all_known(spark):
+    """Made-up languages: insults share a beginning and each document has only a few of them."""
+    import random
+
+    draw = random.Random(5)
+    parts = ["der", "ung", "ein", "sch", "lich", "heit", "ver", "te", "bel", "om"]
+    insults = ["vequ" + part for part in parts]
+
+    def text(toxic):
+        words = ["".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(80)]
+        return " ".join(words + draw.sample(insults, 3) if toxic else words)
+
+    rows = [(text(i % 5 == 0), int(i % 5 == 0)) for i in range(1500)]
+    model = toxicity.fit(spark.createDataFrame(rows[:1000], "text string, label int"))
+    found = toxicity.score(spark.createDataFrame(rows[1000:], "text string, label int"), model, ["label"])
+    right = found.groupBy("label").agg(F.avg(((F.col("toxicity") >= 0.5).cast("int") == F.col("label")).cast("int")).alias("right")).collect()
+    assert [r["right"] >= 0.95 for r in right] == [True, True]
