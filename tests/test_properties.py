@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pregao.operators.indicators import indicator_frame, log_returns
+from pregao.operators.periods import market_days
 from pregao.operators.prices import filter_period
-from pregao.operators.risk import return_correlation, returns_grid
+from pregao.operators.risk import period_correlation, return_correlation, returns_grid
 from pregao.operators.summary import period_change
 from pregao.plans.common import REPORT_END, REPORT_START, bar_prices
 
@@ -55,6 +56,27 @@ def test_correlation_matches_numpy_on_dense_grid(spark, mid_dir):
                 assert abs(corr[(a, b)] - dense[i, j]) <= 0.0005 + 1e-12
 
 
+def test_many_periods_share_the_same_returns(spark, mid_dir):
+    """Each period's correlations are those of its own symbols' returns inside it."""
+    prices = bar_prices(spark, mid_dir)
+    returns = log_returns(prices, ["symbol_id"]).where("log_return IS NOT NULL").select(
+        F.col("symbol_id").cast("string").alias("symbol"), "ts", "prev_ts", F.col("log_return").alias("r"))
+    asked = {1: ("0001-01-01", "9999-12-31", None), 2: ("2026-12-01", "2026-12-10", ["1", "1002", "1003", None, "none"]), 3: ("2026-11-28", "2026-12-02", ["1002", "1002", "1003"]),
+             4: ("2026-12-10", "2026-12-01", []), 5: ("2027-02-01", "2027-03-01", [])}
+    periods = spark.createDataFrame([(k, *v) for k, v in asked.items()], "request_id long, start string, end string, symbols array<string>").withColumns(
+        {c: F.col(c).cast("date") for c in ("start", "end")})
+    found = period_correlation(returns, periods, market_days(prices)).collect()
+    assert {r.request_id for r in found} == {1, 2, 3}
+    for key in (1, 2, 3):
+        start, end, symbols = asked[key]
+        inside = returns.where(F.col("prev_ts") >= F.lit(start).cast("timestamp_ntz")).where(F.to_date("ts") <= F.lit(end).cast("date"))
+        chosen = inside if symbols is None else inside.where(F.col("symbol").isin([s for s in symbols if s]))
+        want = {(r.symbol_a, r.symbol_b): r.corr for r in return_correlation(chosen).collect()}
+        got = {(r.symbol_a, r.symbol_b): r.corr for r in found if r.request_id == key}
+        assert got.keys() == want.keys() and sum(r.request_id == key for r in found) == len(want)
+        assert all((got[k] is None) == (v is None) and (v is None or abs(got[k] - v) <= 0.001 + 1e-12) for k, v in want.items())
+
+
 @pytest.mark.parametrize("parts", [1, 13])
 def test_results_ignore_partitioning(spark, odd_dir, parts):
     prices = bar_prices(spark, odd_dir)
